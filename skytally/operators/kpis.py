@@ -88,15 +88,16 @@ def fits_kpi_table(country: Column | str = "origin_country") -> Column:
 
 
 def latest_per_window(
-    country_kpis: DataFrame, minutes: int = 30, lag: int = 1
+    country_kpis: DataFrame, minutes: int = 30, lag: int = 1, keep_overlong: bool = False
 ) -> DataFrame:
     """KPI rows keyed by (window_start, origin_country); the latest snapshot wins.
 
     A country missing from a rerun keeps the row of the earlier snapshot.
-    Countries too long for the KPI table are left out.  ``ingested_at`` names
-    the winning snapshot.
+    Countries too long for the KPI table are left out unless ``keep_overlong``.
+    ``ingested_at`` names the winning snapshot.
     """
-    labelled = country_kpis.where(fits_kpi_table()).withColumn(
+    rows = country_kpis if keep_overlong else country_kpis.where(fits_kpi_table())
+    labelled = rows.withColumn(
         "window_start", stamps.window_start("ingested_at", minutes, lag)
     )
     latest = labelled.groupBy("window_start", "origin_country").agg(

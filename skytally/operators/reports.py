@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from skytally.operators.ranking import with_row_number
 
-# Sort order of the dashboard's top list, with ties broken so it repeats.
-TRAFFIC_ORDER = [
-    F.col("total_flights").desc(),
-    F.col("window_start").desc(),
-    F.col("origin_country").asc(),
-]
+def traffic_order() -> list[Column]:
+    """Sort order of the dashboard's top list, with ties broken so it repeats."""
+    return [
+        F.col("total_flights").desc(),
+        F.col("window_start").desc(),
+        F.col("origin_country").asc(),
+    ]
 
 
 def _usable_speed() -> Column:
@@ -65,18 +66,18 @@ def air_ground(kpis: DataFrame) -> DataFrame:
 
 def by_traffic(kpis: DataFrame) -> DataFrame:
     """The whole history, busiest rows first, numbered by ``row_no``."""
-    return with_row_number(kpis, TRAFFIC_ORDER, "row_no")
+    return with_row_number(kpis, traffic_order(), "row_no")
 
 
 def top_rows(kpis: DataFrame, n: int = 15) -> DataFrame:
     """The first ``n`` rows of the traffic order, numbered from 1."""
-    top = kpis.orderBy(*TRAFFIC_ORDER).limit(n)
-    return with_row_number(top, TRAFFIC_ORDER, "row_no")
+    top = kpis.orderBy(*traffic_order()).limit(n)
+    return with_row_number(top, traffic_order(), "row_no")
 
 
 def top_country_totals(kpis: DataFrame, n: int = 15) -> DataFrame:
     """The top list's rows summed per country, smallest total first (``bar_order``)."""
-    top = kpis.orderBy(*TRAFFIC_ORDER).limit(n)
+    top = kpis.orderBy(*traffic_order()).limit(n)
     per_country = top.groupBy("origin_country").agg(
         F.sum("total_flights").cast("bigint").alias("total_flights")
     )

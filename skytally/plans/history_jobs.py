@@ -94,10 +94,118 @@ def kpi_country_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_history_view(spark: SparkSession, root: str) -> DataFrame:
     """The history sorted for the dashboard: busiest first, ties repeatable."""
-    return tables.kpi_history(spark, root).orderBy(*R.TRAFFIC_ORDER)
+    return tables.kpi_history(spark, root).orderBy(*R.traffic_order())
 
 
 def detail_table(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """The dashboard's detail table as text, after an optional country search."""
     return R.format_detail(R.search_country(tables.kpi_history(spark, root), pattern))
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their own names.
+
+KPI_SUMMARY_SQL = """
+SELECT CAST(coalesce(sum(total_flights), 0) AS BIGINT) AS total_flights,
+  CAST(count(DISTINCT coalesce(origin_country, chr(0) || 'null')) AS BIGINT) AS total_countries,
+  avg(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity)) AS avg_global_velocity,
+  CAST(coalesce(sum(on_ground), 0) AS BIGINT) AS total_on_ground
+FROM kpi_history
+"""
+
+AIR_GROUND_SPLIT_SQL = """
+WITH t AS (SELECT CAST(coalesce(sum(total_flights), 0) AS BIGINT) AS f,
+                  CAST(coalesce(sum(on_ground), 0) AS BIGINT) AS g FROM kpi_history)
+SELECT 'In Air' AS status, f - g AS count FROM t
+UNION ALL SELECT 'On Ground' AS status, g AS count FROM t
+"""
+
+HISTORY_BY_TRAFFIC_SQL = """
+SELECT row_number() OVER (ORDER BY total_flights DESC, window_start DESC, origin_country ASC) AS row_no,
+  window_start, origin_country, total_flights, avg_velocity, on_ground, load_time
+FROM kpi_history
+"""
+
+TOP_ROWS_BY_TRAFFIC_SQL = """
+SELECT row_number() OVER (ORDER BY total_flights DESC, window_start DESC, origin_country ASC) AS row_no,
+  window_start, origin_country, total_flights, avg_velocity, on_ground, load_time
+FROM kpi_history ORDER BY total_flights DESC, window_start DESC, origin_country ASC LIMIT 15
+"""
+
+TOP_COUNTRY_TOTALS_SQL = """
+WITH top AS (SELECT * FROM kpi_history ORDER BY total_flights DESC, window_start DESC, origin_country ASC LIMIT 15),
+per AS (SELECT origin_country, CAST(sum(total_flights) AS BIGINT) AS total_flights FROM top GROUP BY 1)
+SELECT origin_country, total_flights,
+  CAST(row_number() OVER (ORDER BY total_flights, origin_country) AS INTEGER) AS bar_order FROM per
+"""
+
+SEARCH_COUNTRY_SQL = """
+SELECT * FROM kpi_history WHERE regexp_matches(origin_country, 'united', 'i')
+"""
+
+SEARCH_SUMMARY_SQL = """
+SELECT CAST(coalesce(sum(total_flights), 0) AS BIGINT) AS total_flights,
+  CAST(count(DISTINCT origin_country) AS BIGINT) AS total_countries,
+  avg(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity)) AS avg_global_velocity,
+  CAST(coalesce(sum(on_ground), 0) AS BIGINT) AS total_on_ground
+FROM kpi_history WHERE regexp_matches(origin_country, 'united', 'i')
+"""
+
+SUMMARY_PER_WINDOW_SQL = """
+SELECT window_start, CAST(sum(total_flights) AS BIGINT) AS total_flights,
+  CAST(count(DISTINCT origin_country) AS BIGINT) AS total_countries,
+  avg(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity)) AS avg_global_velocity,
+  CAST(sum(on_ground) AS BIGINT) AS total_on_ground
+FROM kpi_history GROUP BY window_start
+"""
+
+SUMMARY_PER_DAY_SQL = """
+SELECT CAST(window_start AS DATE) AS run_date, CAST(sum(total_flights) AS BIGINT) AS total_flights,
+  CAST(count(DISTINCT origin_country) AS BIGINT) AS total_countries,
+  avg(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity)) AS avg_global_velocity,
+  CAST(sum(on_ground) AS BIGINT) AS total_on_ground
+FROM kpi_history GROUP BY 1
+"""
+
+COUNTRY_DAILY_TOTALS_SQL = """
+SELECT CAST(window_start AS DATE) AS run_date, origin_country,
+  CAST(sum(total_flights) AS BIGINT) AS total_flights, CAST(sum(on_ground) AS BIGINT) AS on_ground,
+  CAST(count(DISTINCT window_start) AS BIGINT) AS windows
+FROM kpi_history GROUP BY 1, 2
+"""
+
+COUNTRY_TRAFFIC_SHARE_SQL = """
+WITH per AS (SELECT origin_country, CAST(sum(total_flights) AS BIGINT) AS total_flights FROM kpi_history GROUP BY 1),
+g AS (SELECT sum(total_flights) AS grand FROM kpi_history)
+SELECT origin_country, total_flights,
+  CASE WHEN grand <> 0 THEN total_flights / grand END AS share FROM per, g
+"""
+
+KPI_HISTORY_DUPLICATE_KEYS_SQL = """
+SELECT window_start, origin_country, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (total_flights, avg_velocity, on_ground)) AS BIGINT) AS versions,
+  min(load_time) AS first_load, max(load_time) AS last_load
+FROM kpi_history GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+KPI_HISTORY_GAPS_SQL = """
+WITH b AS (SELECT min(window_start) AS lo, max(window_start) AS hi FROM kpi_history),
+s AS (SELECT unnest(generate_series(lo, hi, INTERVAL 30 MINUTE)) AS window_start FROM b WHERE lo IS NOT NULL)
+SELECT window_start FROM s WHERE window_start NOT IN (SELECT window_start FROM kpi_history)
+"""
+
+TOP_ROWS_PER_WINDOW_SQL = """
+SELECT window_start, CAST(rank AS INTEGER) AS rank, origin_country, total_flights, avg_velocity, on_ground FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY total_flights DESC, origin_country) AS rank
+  FROM kpi_history) WHERE rank <= 3
+"""
+
+FORMAT_SUMMARY_SQL = """
+SELECT format('{:,}', CAST(coalesce(sum(total_flights), 0) AS BIGINT)) AS total_active_flights,
+  CAST(count(DISTINCT origin_country) AS VARCHAR) AS active_countries,
+  CASE WHEN count(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity)) > 0 THEN
+    format('{:.1f}', avg(avg_velocity) FILTER (WHERE NOT isnan(avg_velocity))) || ' m/s' END AS avg_aircraft_speed,
+  format('{:,}', CAST(coalesce(sum(on_ground), 0) AS BIGINT)) AS total_aircraft_on_ground
+FROM kpi_history
+"""

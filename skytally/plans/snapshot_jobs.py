@@ -143,3 +143,161 @@ def daily_distinct_aircraft(spark: SparkSession, root: str, relative_sd: float =
         F.hll_union_agg("sketch").alias("sketch")
     )
     return merged.select("day", F.hll_sketch_estimate("sketch").cast("bigint").alias("aircraft_estimate"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their own names.  Tests compare each job
+# with its statement.
+
+# Stamped snapshots, first landing per stamp, with the verdict of the payload.
+JUDGED_SNAPSHOTS_SQL = r"""
+WITH stamped AS (
+  SELECT source_file, payload, landed_at,
+         try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2),
+                      '%Y%m%d%H%M%S') AS ingested_at
+  FROM snapshots
+), firsts AS (
+  SELECT * FROM stamped WHERE ingested_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ingested_at ORDER BY landed_at, source_file) = 1
+), judged AS (
+  SELECT *,
+    CASE
+      WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' THEN 'invalid_json'
+      WHEN coalesce(json_type(payload, '$.states'), 'NULL') <> 'ARRAY'
+           OR json_array_length(payload, '$.states') = 0 THEN 'no_states'
+      WHEN list_max(list_transform(json_extract(payload, '$.states[*]'),
+                                   lambda x: CASE WHEN json_type(x) = 'ARRAY' THEN json_array_length(x) END))
+           IS DISTINCT FROM 17 THEN 'bad_width'
+      ELSE 'ok'
+    END AS verdict
+  FROM firsts
+), vectors AS (
+  SELECT ingested_at, source_file,
+         unnest(json_extract(payload, '$.states[*]')) AS vec,
+         unnest(range(CAST(json_array_length(payload, '$.states') AS BIGINT))) AS position
+  FROM judged WHERE verdict = 'ok'
+), typed AS (
+  SELECT ingested_at, CAST(position AS INTEGER) AS position,
+    CASE WHEN json_type(vec, '$[0]') = 'VARCHAR' THEN json_extract_string(vec, '$[0]') END AS icao24,
+    CASE WHEN json_type(vec, '$[2]') = 'VARCHAR' THEN json_extract_string(vec, '$[2]') END AS origin_country,
+    CASE WHEN json_type(vec, '$[8]') = 'BOOLEAN' THEN json_extract_string(vec, '$[8]') = 'true' END AS on_ground,
+    CASE WHEN json_type(vec, '$[9]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract_string(vec, '$[9]') AS DOUBLE) END AS velocity
+  FROM vectors
+)
+"""
+
+VALIDATE_SNAPSHOTS_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT source_file, ingested_at, verdict,
+  CASE WHEN verdict IN ('ok', 'bad_width') OR (verdict = 'no_states' AND json_type(payload, '$.states') = 'ARRAY')
+       THEN CAST(json_array_length(payload, '$.states') AS BIGINT) END AS n_vectors,
+  CASE WHEN verdict IN ('ok', 'bad_width')
+       THEN CAST(list_max(list_transform(json_extract(payload, '$.states[*]'), lambda x: json_array_length(x))) AS INTEGER)
+  END AS max_width
+FROM judged
+"""
+
+SNAPSHOT_WINDOWS_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT source_file, ingested_at,
+  date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS window_start,
+  CAST(date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS DATE) AS run_date
+FROM firsts
+"""
+
+SILVER_ROWS_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT ingested_at, position, icao24, origin_country, velocity, on_ground FROM typed
+"""
+
+COUNTRY_KPIS_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT ingested_at, origin_country,
+  CAST(count(*) FILTER (WHERE icao24 IS NOT NULL AND icao24 <> '') AS BIGINT) AS total_flights,
+  avg(velocity) AS avg_velocity,
+  CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS on_ground
+FROM typed WHERE origin_country IS NOT NULL AND origin_country <> ''
+GROUP BY ingested_at, origin_country
+"""
+
+COUNTRY_KPIS_AIRBORNE_ONLY_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT ingested_at, origin_country,
+  CAST(count(*) FILTER (WHERE icao24 IS NOT NULL AND icao24 <> '') AS BIGINT) AS total_flights,
+  avg(velocity) FILTER (WHERE on_ground = false) AS avg_velocity,
+  CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS on_ground
+FROM typed WHERE origin_country IS NOT NULL AND origin_country <> ''
+GROUP BY ingested_at, origin_country
+"""
+
+KPI_ROWS_LATEST_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+, per_snapshot AS (
+  SELECT ingested_at, origin_country,
+    CAST(count(*) FILTER (WHERE icao24 IS NOT NULL AND icao24 <> '') AS BIGINT) AS total_flights,
+    avg(velocity) AS avg_velocity,
+    CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS on_ground,
+    date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS window_start
+  FROM typed WHERE origin_country IS NOT NULL AND origin_country <> '' AND length(origin_country) <= 100
+  GROUP BY ingested_at, origin_country
+)
+SELECT window_start, origin_country, total_flights, avg_velocity, on_ground, ingested_at
+FROM per_snapshot
+QUALIFY row_number() OVER (PARTITION BY window_start, origin_country ORDER BY ingested_at DESC) = 1
+"""
+
+LATEST_SNAPSHOT_PER_DAY_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+, valid AS (
+  SELECT ingested_at, source_file, CAST(json_array_length(payload, '$.states') AS BIGINT) AS n_vectors,
+    CAST(date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS DATE) AS run_date
+  FROM judged WHERE verdict = 'ok'
+)
+SELECT run_date, ingested_at, source_file, n_vectors FROM valid
+QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY ingested_at DESC) = 1
+"""
+
+SNAPSHOT_QUALITY_BY_DAY_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT CAST(ingested_at AS DATE) AS ingest_date, verdict, CAST(count(*) AS BIGINT) AS files
+FROM judged GROUP BY ALL
+"""
+
+RERUN_WINDOWS_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS window_start,
+  CAST(count(*) AS BIGINT) AS snapshots, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM judged WHERE verdict = 'ok' GROUP BY 1 HAVING count(*) >= 2
+"""
+
+SNAPSHOT_PROFILE_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT ingested_at, CAST(count(*) AS BIGINT) AS vectors,
+  CAST(count(DISTINCT icao24) FILTER (WHERE icao24 <> '') AS BIGINT) AS aircraft,
+  CAST(count(DISTINCT origin_country) FILTER (WHERE origin_country <> '') AS BIGINT) AS countries,
+  CAST(count(*) FILTER (WHERE velocity IS NULL) AS BIGINT) AS null_velocity,
+  CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS grounded
+FROM typed GROUP BY ingested_at
+"""
+
+ENVELOPE_TIME_SKEW_SQL = JUDGED_SNAPSHOTS_SQL + r"""
+SELECT ingested_at, CAST(json_extract(payload, '$.time') AS BIGINT) AS snapshot_time,
+  CAST(epoch(ingested_at) AS BIGINT) - CAST(json_extract(payload, '$.time') AS BIGINT) AS skew_seconds
+FROM judged
+WHERE verdict <> 'invalid_json' AND json_type(payload, '$.time') IN ('BIGINT', 'UBIGINT')
+"""
+
+STRAY_FILES_SQL = r"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS landings, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM snapshots
+WHERE try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') IS NULL
+GROUP BY source_file
+"""
+
+LATE_LANDINGS_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT source_file, landed_at,
+    try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') AS ingested_at
+  FROM snapshots
+)
+SELECT source_file, ingested_at, landed_at,
+  CAST(floor(epoch(landed_at) - epoch(ingested_at)) AS BIGINT) AS delay_seconds
+FROM s WHERE ingested_at IS NOT NULL AND epoch(landed_at) - epoch(ingested_at) > 3600
+"""
+
+DUPLICATE_LANDINGS_SQL = r"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS landings, CAST(count(DISTINCT payload) AS BIGINT) AS payloads,
+  min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM snapshots GROUP BY source_file HAVING count(*) >= 2
+"""
