@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import history as H
 from skytally.operators import kpis as K
-from skytally.plans import batch, bronze, exports, kpi_table, quarantine
+from skytally.plans import batch, bronze, exports, kpi_table, quarantine, snapshot_jobs
 from skytally.plans.workspace import checkpoint_root, new_run_folder
 from skytally.schemas import KPI_STORED
 from skytally.sources import silver_csv, tables
@@ -105,3 +105,69 @@ def quarantined_landings(spark: SparkSession, root: str) -> DataFrame:
     landings = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landings"))
     return kept.join(landings, "source_file").select("source_file", "ingested_at", "reason", "landings")
 
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+BRONZE_ARCHIVE_SQL = r"""
+WITH stamped AS (
+  SELECT source_file, payload, landed_at,
+         try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') AS ingested_at
+  FROM snapshots
+)
+SELECT source_file, payload, ingested_at, CAST(ingested_at AS DATE) AS ingest_date
+FROM stamped WHERE ingested_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ingested_at ORDER BY landed_at, source_file) = 1
+"""
+
+QUARANTINE_REJECTS_SQL = r"""
+WITH j AS (
+  SELECT source_file, landed_at, payload,
+    try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') AS ingested_at
+  FROM snapshots
+), v AS (
+  SELECT *, CASE
+      WHEN ingested_at IS NULL THEN 'no_stamp'
+      WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' THEN 'invalid_json'
+      WHEN coalesce(json_type(payload, '$.states'), 'NULL') <> 'ARRAY'
+           OR json_array_length(payload, '$.states') = 0 THEN 'no_states'
+      WHEN list_max(list_transform(json_extract(payload, '$.states[*]'),
+                                   lambda x: CASE WHEN json_type(x) = 'ARRAY' THEN json_array_length(x) END))
+           IS DISTINCT FROM 17 THEN 'bad_width'
+      ELSE 'ok' END AS reason,
+    count(*) OVER (PARTITION BY source_file) AS landings
+  FROM j
+)
+SELECT source_file, ingested_at, reason, CAST(landings AS BIGINT) AS landings FROM (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY landed_at) = 1
+) WHERE reason <> 'ok'
+"""
+
+KPI_HISTORY_DEDUPE_SQL = """
+SELECT window_start, origin_country, total_flights, avg_velocity, on_ground, load_time FROM kpi_history
+QUALIFY row_number() OVER (PARTITION BY window_start, origin_country ORDER BY load_time DESC) = 1
+"""
+
+_LATEST_PER_DAY_SQL = r"""
+, latest AS (
+  SELECT ingested_at,
+    CAST(date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS DATE) AS run_date
+  FROM judged WHERE verdict = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY ingested_at DESC) = 1
+)
+"""
+
+SILVER_DAILY_EXPORT_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + _LATEST_PER_DAY_SQL + """
+SELECT l.run_date, t.icao24, t.origin_country, t.velocity, t.on_ground
+FROM typed t JOIN latest l USING (ingested_at)
+"""
+
+GOLD_DAILY_EXPORT_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + _LATEST_PER_DAY_SQL + """
+SELECT l.run_date, t.origin_country,
+  CAST(count(*) FILTER (WHERE t.icao24 IS NOT NULL AND t.icao24 <> '') AS BIGINT) AS total_flights,
+  avg(t.velocity) AS avg_velocity,
+  CAST(count(*) FILTER (WHERE t.on_ground) AS BIGINT) AS on_ground
+FROM typed t JOIN latest l USING (ingested_at)
+WHERE t.origin_country IS NOT NULL AND t.origin_country <> ''
+GROUP BY 1, 2
+"""
