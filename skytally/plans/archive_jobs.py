@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators import anomalies, classifier, hotspots, proximity
 from skytally.operators import archive as A
 from skytally.operators import history as H
 from skytally.operators import kpis as K
+from skytally.operators import snapshots as S
 from skytally.sources import tables
 
 
@@ -75,6 +77,28 @@ def kpi_reconcile_archive(spark: SparkSession, root: str) -> DataFrame:
     return H.reconcile(stored, recomputed)
 
 
+def proximity_groups(spark: SparkSession, root: str, max_km: float = 10.0, max_alt: float = 300.0) -> DataFrame:
+    """Groups of airborne aircraft linked by close pairs within each archived snapshot."""
+    return proximity.proximity_groups(tables.state_vectors(spark, root), max_km, max_alt)
+
+
+def traffic_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Daily geographic density peaks of airborne positions."""
+    return hotspots.traffic_hotspots(tables.state_vectors(spark, root))
+
+
+def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Archived states with a speed unusual for their country, phase and altitude."""
+    return anomalies.speed_anomalies(tables.state_vectors(spark, root))
+
+
+def on_ground_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the on-ground flag from the archive; predict it for landed snapshot vectors."""
+    model = classifier.train(tables.state_vectors(spark, root))
+    vectors = S.decoded_vectors(tables.snapshots(spark, root), classifier.FEATURES)
+    return classifier.predict(model, vectors, ["ingested_at", "position"])
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 
 _STAMP_SQL = (

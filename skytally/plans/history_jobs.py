@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions import stamps
+from skytally.operators import forecast
 from skytally.operators import history as H
 from skytally.operators import reports as R
 from skytally.schemas import KPI_COLUMNS
@@ -92,6 +93,11 @@ def kpi_country_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return H.country_name_variants(tables.kpi_history(spark, root))
 
 
+def traffic_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each country's flights per window for the day after the history ends."""
+    return forecast.next_day_forecast(tables.kpi_history(spark, root), days)
+
+
 def kpi_history_view(spark: SparkSession, root: str) -> DataFrame:
     """The history sorted for the dashboard: busiest first, ties repeatable."""
     return tables.kpi_history(spark, root).orderBy(*R.traffic_order())
