@@ -128,7 +128,10 @@ def format_detail(kpis: DataFrame) -> DataFrame:
         F.col("window_start").alias("Window Start"),
         F.col("origin_country").alias("Origin Country"),
         F.col("total_flights").cast("string").alias("Total Flights"),
-        F.call_function("format_number", F.col("avg_velocity"), F.lit("0.00")).alias("Avg Speed (m/s)"),
+        F.when(
+            ~F.isnan("avg_velocity"),
+            F.call_function("format_number", F.col("avg_velocity"), F.lit("0.00")),
+        ).alias("Avg Speed (m/s)"),
         F.col("on_ground").cast("string").alias("On Ground"),
         F.col("load_time").alias("Last Synchronized"),
     )

@@ -3,10 +3,16 @@
 The landing area can hold the same fetch more than once: exact repeats, the
 same file landed again hours later, or another document landed under an old
 name.  A fetch stamp is counted once, through its **first landing** (earliest
-``landed_at``, then file name).  Payloads are parsed where they are read; only
-small per-landing results and landing keys travel through shuffles, and the
-choice of the first landing is made by joining those results with the small
-table of first-landing keys.
+``landed_at``, then file name).  The keys of first landings come from a scan
+that reads only file names and landing times.
+
+Two ways keep the first landing:
+
+* row outputs (vectors, verdicts, the archive) select the first landing's
+  document before parsing, so each kept document is parsed once;
+* aggregates parse every landing where it is read, aggregate per landing and
+  keep the first landing's aggregates, so only small per-landing results
+  travel through shuffles, never payload text.
 """
 
 from __future__ import annotations
@@ -68,18 +74,18 @@ def judged(landed: DataFrame, element_type: str = "variant") -> DataFrame:
     )
 
 
-def keep_first_landing(rows: DataFrame, landed: DataFrame, row_key: list[str]) -> DataFrame:
-    """Keep the rows that come from the first landing of their stamp.
+def first_landing_documents(landed: DataFrame) -> DataFrame:
+    """The landed rows of each stamp's first landing, one row per stamp, payload unparsed.
 
-    ``rows`` carries the landing key columns; ``row_key`` identifies a row
-    within one landing.  Exact repeated landings give identical rows, of which
-    one is kept; only rows of repeated stamps take part in that de-duplication.
+    Selecting before parsing means every kept document is parsed once and
+    later landings are never parsed.  Only documents landed more than once
+    under the same key take part in a de-duplication.
     """
     first = first_landings(landed)
-    kept = rows.join(first, on=LANDING_KEY, how="inner")
-    single = kept.where(F.col("copies") == 1)
-    repeated = kept.where(F.col("copies") > 1).dropDuplicates(["ingested_at", *row_key])
-    return single.unionByName(repeated).drop("copies")
+    rows = stamped(landed).join(first, on=LANDING_KEY, how="inner")
+    single = rows.where(F.col("copies") == 1)
+    repeated = rows.where(F.col("copies") > 1).dropDuplicates(["ingested_at"])
+    return single.unionByName(repeated).drop("copies", "ingested_at")
 
 
 def per_first_landing(
@@ -123,29 +129,24 @@ def decoded_fields(names: list[str] | None = None, vector: str = "vector") -> li
 
 def snapshot_verdicts(landed: DataFrame) -> DataFrame:
     """One row per stamp: the verdict of its first landing, vector count and widest vector."""
-    rows = judged(landed).select(
+    return judged(first_landing_documents(landed)).select(
         *LANDING_KEY,
         "verdict",
         P.n_vectors(F.col("doc")).cast("bigint").alias("n_vectors"),
         P.max_width(F.col("doc")).alias("max_width"),
     )
-    return keep_first_landing(rows, landed, [])
 
 
 def decoded_vectors(landed: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Typed vectors of the valid first landings: ``ingested_at``, ``position`` and fields."""
-    rows = vectors(judged(landed)).select(
-        *LANDING_KEY, "position", *decoded_fields(names)
-    )
-    return keep_first_landing(rows, landed, ["position"]).drop("landed_at", "source_file")
+    rows = vectors(judged(first_landing_documents(landed)))
+    return rows.select("ingested_at", "position", *decoded_fields(names))
 
 
 def text_vectors(landed: DataFrame) -> DataFrame:
     """Vectors of the valid first landings with every value as its JSON text."""
-    rows = vectors(judged(landed, element_type="string"))
-    return keep_first_landing(rows, landed, ["position"]).select(
-        "ingested_at", "position", "vector"
-    )
+    rows = vectors(judged(first_landing_documents(landed), element_type="string"))
+    return rows.select("ingested_at", "position", "vector")
 
 
 def landing_vectors(landed: DataFrame, names: list[str]) -> DataFrame:
