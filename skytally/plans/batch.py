@@ -59,9 +59,11 @@ class Layout:
 
 
 def archived_as_landed(spark: SparkSession, layout: Layout, landed: DataFrame, days: list) -> DataFrame:
-    """Archived payloads of the stamps present in ``landed``, shaped like landings."""
+    """Archived valid payloads of the stamps present in ``landed``, shaped like landings."""
     batch_stamps = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
-    archived = bronze.read_archive(spark, layout.archive).where(F.col("ingest_date").isin(days))
+    archived = bronze.read_archive(spark, layout.archive).where(
+        F.col("ingest_date").isin(days) & (F.col("verdict") == "ok")
+    )
     mine = archived.join(batch_stamps, "ingested_at", "left_semi")
     return mine.select("source_file", "payload", F.col("ingested_at").alias("landed_at"))
 
@@ -77,8 +79,9 @@ def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
         return
     fetch_days = sorted(set(run_days) | {d + dt.timedelta(days=1) for d in run_days})
     archived = bronze.read_archive(spark, layout.archive).where(F.col("ingest_date").isin(fetch_days))
+    chosen = exports.latest_valid_archived(archived).where(F.col("run_date").isin(run_days))
     as_landed = archived.select("source_file", "payload", F.col("ingested_at").alias("landed_at"))
-    silver = exports.daily_silver(as_landed).where(F.col("run_date").isin(run_days))
+    silver = exports.daily_silver(as_landed, chosen)
     silver = silver.checkpoint()
     exports.export_silver(spark, silver, layout.silver)
     exports.export_gold(spark, exports.daily_gold(silver), layout.gold)
@@ -92,7 +95,7 @@ def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Colu
         return
     quarantine.quarantine_landings(spark, landed, layout.quarantine)
     current = archived_as_landed(spark, layout, landed, days).checkpoint()
-    rows = kpi_rows(current)
+    rows = kpi_rows(current).checkpoint()
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     kpi_table.upsert_kpis(spark, fits, layout.kpis, load_time)

@@ -22,7 +22,9 @@ def bronze_archive(spark: SparkSession, root: str) -> DataFrame:
     layout = batch.Layout(new_run_folder(spark, "bronze"))
     landed = tables.snapshots(spark, root)
     bronze.archive_landings(spark, landed, layout.archive)
-    return bronze.read_archive(spark, layout.archive)
+    return bronze.read_archive(spark, layout.archive).select(
+        "source_file", "payload", "ingested_at", "ingest_date"
+    )
 
 
 def silver_daily_export(spark: SparkSession, root: str) -> DataFrame:
