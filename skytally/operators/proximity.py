@@ -5,126 +5,162 @@ Two aircraft of the same snapshot are linked when their great-circle distance
 altitudes differ by at most ``max_alt`` metres; groups are the connected
 components of these links.
 
-Spark shuffles the positions by snapshot; each snapshot (a bounded document
-of at most a few thousand vectors, however much data there is) is then
-grouped in one pandas call.  There, positions are hashed into a grid of
-cells as wide as the link distance (in 3-D Earth coordinates) and as tall as
-the altitude limit, so only positions in neighbouring cells are compared, and
-components are found by label propagation with pointer jumping.  No pair of
-positions becomes a row.
+Everything runs as Spark joins and aggregations, so no snapshot, place or
+group is ever gathered into one task:
+
+1. Repeated sightings collapse to distinct positions per snapshot; aircraft
+   reported at the same position are linked to each other through it.
+2. Close pairs come from a grid join.  Positions are placed in cells of the
+   3-D Earth coordinates (a few link distances wide) and of altitude (a few
+   altitude limits tall).  Each position probes only the cells its
+   neighbourhood reaches, at most two per axis, and candidate pairs from one
+   cell are kept when the exact distance and altitude tests pass.  Links
+   therefore grow with the number of truly close pairs, not with the number
+   of positions in a snapshot.
+3. Components come from rounds of minimum-label propagation with pointer
+   jumping over the links; each round is checkpointed, so a lost executor
+   recomputes one round, not the whole chain.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import stamps
 from skytally.operators.kpis import non_empty
+from skytally.plans.workspace import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
 
 GROUP_SCHEMA = "ingested_at timestamp_ntz, group_key string, members array<string>, size int"
 
+# Cells are this many link distances wide (and altitude limits tall): wider
+# than twice the reach, so a neighbourhood touches at most two cells per axis.
+CELL_REACHES = 3
 
-def haversine_km(lat1, lon1, lat2, lon2):
-    """Great-circle distance in km between points given in degrees (numpy arrays)."""
-    p1, p2 = np.radians(lat1), np.radians(lat2)
+# Relative slack on the cell reach, covering rounding between the 3-D cell
+# coordinates and the great-circle test; only affects which cells are probed.
+REACH_SLACK = 1e-6
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in km between points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
-    dl = np.radians(lon2) - np.radians(lon1)
-    a = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+    dl = F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))))
 
 
-def _components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    labels = np.arange(n)
-    if len(left) == 0:
-        return labels
-    while True:
-        before = labels.copy()
-        low = np.minimum(labels[left], labels[right])
-        np.minimum.at(labels, left, low)
-        np.minimum.at(labels, right, low)
-        labels = labels[labels]
-        if np.array_equal(labels, before):
-            return labels
+def _finite(c: str) -> Column:
+    return ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
+
+
+def _probe_offsets(value: Column, side: float, reach: float) -> Column:
+    """Cell offsets (0, and -1 or +1 near a border) a neighbourhood of ``reach`` touches."""
+    into = value - F.floor(value / side) * side
+    return F.filter(
+        F.array(
+            F.lit(0),
+            F.when(into <= reach, F.lit(-1)),
+            F.when(side - into <= reach, F.lit(1)),
+        ),
+        lambda o: o.isNotNull(),
+    )
 
 
-def _links(lat, lon, alt, max_km: float, max_alt: float) -> tuple[np.ndarray, np.ndarray]:
-    # Chord length never exceeds arc length, so cells of the chord threshold
-    # in 3-D coordinates bound every linked pair to neighbouring cells.
-    chord = 2 * EARTH_RADIUS_KM * np.sin(max_km / (2 * EARTH_RADIUS_KM))
-    phi, lam = np.radians(lat), np.radians(lon)
-    xyz = EARTH_RADIUS_KM * np.stack(
-        [np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=1
+def close_pairs(positions: DataFrame, max_km: float, max_alt: float) -> DataFrame:
+    """Linked position pairs ``(ingested_at, a, b)`` with ``a < b``, from a grid join.
+
+    ``positions`` holds distinct ``(ingested_at, pos)`` rows, ``pos`` being
+    the struct ``(latitude, longitude, baro_altitude)``.
+    """
+    # A great-circle distance d spans a straight chord of 2R sin(d / 2R) <= d,
+    # which bounds every coordinate difference of a linked pair.
+    chord = 2 * EARTH_RADIUS_KM * math.sin(max_km / (2 * EARTH_RADIUS_KM))
+    reach, alt_reach = chord * (1 + REACH_SLACK), max_alt * (1 + REACH_SLACK)
+    side, height = CELL_REACHES * chord, CELL_REACHES * max_alt
+    phi, lam = F.radians("pos.latitude"), F.radians("pos.longitude")
+    axes = {
+        "cx": (EARTH_RADIUS_KM * F.cos(phi) * F.cos(lam), side, reach),
+        "cy": (EARTH_RADIUS_KM * F.cos(phi) * F.sin(lam), side, reach),
+        "cz": (EARTH_RADIUS_KM * F.sin(phi), side, reach),
+        "ca": (F.col("pos.baro_altitude"), height, alt_reach),
+    }
+    placed = positions.select(
+        "ingested_at",
+        "pos",
+        *[F.floor(v / s).alias(n) for n, (v, s, _) in axes.items()],
+        *[_probe_offsets(v, s, r).alias(f"{n}_off") for n, (v, s, r) in axes.items()],
     )
-    cells = np.concatenate(
-        [np.floor(xyz / chord), np.floor(alt / max_alt)[:, None]], axis=1
-    ).astype(np.int64)
-    members: dict[tuple, np.ndarray] = {}
-    order = np.lexsort(cells.T[::-1])
-    sorted_cells = cells[order]
-    breaks = np.flatnonzero(np.any(np.diff(sorted_cells, axis=0) != 0, axis=1)) + 1
-    for chunk in np.split(order, breaks):
-        members[tuple(cells[chunk[0]])] = chunk
-    offsets = [o for o in itertools.product((-1, 0, 1), repeat=4) if o >= (0, 0, 0, 0)]
-    lefts, rights = [], []
-    for cell, a in members.items():
-        for off in offsets:
-            b = members.get(tuple(c + d for c, d in zip(cell, off)))
-            if b is None:
-                continue
-            ia, ib = np.meshgrid(a, b, indexing="ij")
-            ia, ib = ia.ravel(), ib.ravel()
-            if off == (0, 0, 0, 0):
-                keep = ia < ib
-                ia, ib = ia[keep], ib[keep]
-            close = (np.abs(alt[ia] - alt[ib]) <= max_alt) & (
-                haversine_km(lat[ia], lon[ia], lat[ib], lon[ib]) <= max_km
-            )
-            lefts.append(ia[close])
-            rights.append(ib[close])
-    if not lefts:
-        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-    return np.concatenate(lefts), np.concatenate(rights)
-
-
-def groups_of_snapshot(pdf: pd.DataFrame, max_km: float = 10.0, max_alt: float = 300.0) -> pd.DataFrame:
-    """Connected groups of one snapshot's airborne positions."""
-    empty = pd.DataFrame(
-        {
-            "ingested_at": pd.Series([], dtype="datetime64[us]"),
-            "group_key": pd.Series([], dtype=object),
-            "members": pd.Series([], dtype=object),
-            "size": pd.Series([], dtype="int32"),
-        }
+    homes = placed.select("ingested_at", F.col("pos").alias("b"), *axes)
+    probes = placed.select("ingested_at", F.col("pos").alias("a"), *axes, *[f"{n}_off" for n in axes])
+    for n in axes:
+        rest = [c for c in probes.columns if c != f"{n}_off"]
+        probes = probes.select(*rest, F.explode(f"{n}_off").alias("step"))
+        probes = probes.withColumn(n, F.col(n) + F.col("step")).drop("step")
+    pairs = probes.join(homes, ["ingested_at", *axes]).where(F.col("a") < F.col("b"))
+    linked = (
+        F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= max_alt
+    ) & (
+        haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
+        <= max_km
     )
-    if len(pdf) < 2:
-        return empty
-    lat = pdf["latitude"].to_numpy(float)
-    lon = pdf["longitude"].to_numpy(float)
-    alt = pdf["baro_altitude"].to_numpy(float)
-    left, right = _links(lat, lon, alt, max_km, max_alt)
-    labels = _components(len(pdf), left, right)
-    frame = pd.DataFrame({"label": labels, "icao24": pdf["icao24"].to_numpy()})
-    rows = []
-    for _, part in frame.groupby("label"):
-        names = sorted(set(part["icao24"]))
-        if len(names) >= 2:
-            rows.append((names[0], names, len(names)))
-    if not rows:
-        return empty
-    out = pd.DataFrame(rows, columns=["group_key", "members", "size"]).astype({"size": "int32"})
-    out.insert(0, "ingested_at", pdf["ingested_at"].iloc[0])
-    return out
+    return pairs.where(linked).select("ingested_at", "a", "b")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Component label per linked node: ``(ingested_at, node, label)``.
+
+    ``links`` holds ``(ingested_at, a, b)``.  The label is the smallest node of
+    the component.  Each round takes the smallest label among a node and its
+    neighbours, then replaces every label by its own node's label (pointer
+    jumping); labels only decrease and the rounds stop when none changes.
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    both = links.select("ingested_at", F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select("ingested_at", F.col("b").alias("node"), F.col("a").alias("other"))
+    ).checkpoint()
+    labels = (
+        both.groupBy("ingested_at", "node")
+        .agg(F.min("other").alias("lowest"))
+        .select("ingested_at", "node", F.least("node", "lowest").alias("label"))
+        .checkpoint()
+    )
+    while True:
+        of_other = labels.select("ingested_at", F.col("node").alias("other"), F.col("label").alias("seen"))
+        seen = both.join(of_other, ["ingested_at", "other"]).groupBy("ingested_at", "node").agg(
+            F.min("seen").alias("seen")
+        )
+        spread = labels.join(seen, ["ingested_at", "node"]).select(
+            "ingested_at", "node", F.col("label").alias("before"), F.least("label", "seen").alias("label")
+        )
+        parent = spread.select("ingested_at", F.col("node").alias("label"), F.col("label").alias("up"))
+        jumped = spread.join(parent, ["ingested_at", "label"], "left").select(
+            "ingested_at",
+            "node",
+            F.least("label", F.coalesce("up", "label")).alias("label"),
+            "before",
+        )
+        jumped = jumped.checkpoint()
+        moved = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
+        if not moved:
+            return labels
 
 
 def proximity_groups(state_vectors: DataFrame, max_km: float = 10.0, max_alt: float = 300.0) -> DataFrame:
-    """Groups of airborne aircraft within ``max_km`` and ``max_alt`` of a neighbour, per snapshot."""
+    """Groups of airborne aircraft within ``max_km`` and ``max_alt`` of a neighbour, per snapshot.
+
+    One row per group of at least two distinct aircraft addresses:
+    ``members`` in ascending code-point order, ``group_key`` the first of them.
+    Positions with a non-finite coordinate can never be within reach of
+    another, so they are left out from the start.
+    """
     airborne = state_vectors.where(
         (F.col("on_ground") == F.lit(False))
         & non_empty("icao24")
@@ -132,15 +168,25 @@ def proximity_groups(state_vectors: DataFrame, max_km: float = 10.0, max_alt: fl
         & F.col("longitude").isNotNull()
         & F.col("baro_altitude").isNotNull()
     )
-    nodes = airborne.select(
-        stamps.ingested_at("source_file").alias("ingested_at"),
-        "icao24",
-        "latitude",
-        "longitude",
-        "baro_altitude",
-    ).where(F.col("ingested_at").isNotNull())
-
-    def per_snapshot(pdf: pd.DataFrame) -> pd.DataFrame:
-        return groups_of_snapshot(pdf, max_km, max_alt)
-
-    return nodes.groupBy("ingested_at").applyInPandas(per_snapshot, GROUP_SCHEMA)
+    sightings = (
+        airborne.select(
+            stamps.ingested_at("source_file").alias("ingested_at"),
+            "icao24",
+            F.struct("latitude", "longitude", "baro_altitude").alias("pos"),
+        )
+        .where(F.col("ingested_at").isNotNull())
+        .where(_finite("pos.latitude") & _finite("pos.longitude") & _finite("pos.baro_altitude"))
+        .distinct()
+    )
+    positions = sightings.select("ingested_at", "pos").distinct()
+    labels = components(close_pairs(positions, max_km, max_alt))
+    labelled = sightings.join(
+        labels.select("ingested_at", F.col("node").alias("pos"), "label"), ["ingested_at", "pos"], "left"
+    ).select("ingested_at", F.coalesce("label", "pos").alias("label"), "icao24")
+    groups = labelled.groupBy("ingested_at", "label").agg(F.array_sort(F.collect_set("icao24")).alias("members"))
+    return groups.where(F.size("members") >= 2).select(
+        "ingested_at",
+        F.col("members")[0].alias("group_key"),
+        "members",
+        F.size("members").cast("int").alias("size"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
-from skytally.operators.proximity import EARTH_RADIUS_KM, groups_of_snapshot
+from skytally.operators.proximity import EARTH_RADIUS_KM, proximity_groups
 from skytally.plans import batch, kpi_table
 from skytally.plans import snapshot_jobs
 from skytally.sources import landing
@@ -90,22 +90,60 @@ def _brute_force_groups(pdf, max_km=10.0, max_alt=300.0):
     return sorted(tuple(sorted(g)) for g in groups.values() if len(g) >= 2)
 
 
-def test_proximity_groups_match_brute_force():
+def _made_up_positions(seed):
     import numpy as np
-    import pandas as pd
 
-    rng = np.random.default_rng(3)
+    rng = np.random.default_rng(seed)
     # Made-up positions clustered around two points, with some stragglers.
     lat = np.concatenate([50 + rng.normal(0, 0.05, 60), -20 + rng.normal(0, 0.08, 40), rng.uniform(-60, 60, 20)])
     lon = np.concatenate([8 + rng.normal(0, 0.05, 60), 150 + rng.normal(0, 0.08, 40), rng.uniform(-179, 179, 20)])
     alt = rng.choice([1000.0, 1200.0, 1500.0, 5000.0], size=len(lat))
     ids = [f"{i % 110:06x}" for i in range(len(lat))]
-    pdf = pd.DataFrame(
-        {"ingested_at": pd.Timestamp("2026-02-01 10:30"), "icao24": ids, "latitude": lat, "longitude": lon,
-         "baro_altitude": alt}
-    )
-    got = sorted(tuple(m) for m in groups_of_snapshot(pdf)["members"])
-    assert got == _brute_force_groups(pdf)
+    rows = list(zip(ids, lat.tolist(), lon.tolist(), alt.tolist()))
+    # A chain of 40 aircraft 9 km apart, listed in shuffled order, forms one long group.
+    chain = [(f"c{i:05d}", 10.0, 20.0 + i * 9.0 / 111.195, 3000.0) for i in rng.permutation(40).tolist()]
+    # Pairs across the antimeridian and at the poles are close too.
+    edges = [("e00001", 0.0, 179.97, 800.0), ("e00002", 0.0, -179.97, 900.0),
+             ("p00001", 89.99, 0.0, 700.0), ("p00002", 89.99, 180.0, 700.0)]
+    return rows + chain + edges
+
+
+def test_proximity_groups_match_brute_force(spark):
+    import pandas as pd
+
+    rows = []
+    for n, stamp in enumerate(["20260201103005", "20260201110005"]):
+        for icao, lat, lon, alt in _made_up_positions(n + 3):
+            rows.append((f"landing/flights_{stamp}.json", icao, False, lat, lon, alt))
+    first = "landing/flights_20260201103005.json"
+    odd = [
+        (first, "aaaaa1", False, 50.0, 8.0, 1000.0),
+        (first, "aaaaa1", False, 50.0, 8.0, 1000.0),  # a repeated row
+        (first, "aaaaa2", False, 50.0, 8.0, 1000.0),  # another aircraft at the same position
+        (first, "bbbbb1", True, 50.0, 8.0, 1000.0),  # on the ground: never linked
+        (first, None, False, 50.0, 8.0, 1000.0),
+        (first, "", False, 50.0, 8.0, 1000.0),
+        (first, "nnnnn1", False, float("nan"), 8.0, 1000.0),
+        (first, "nnnnn2", False, float("nan"), 8.0, 1000.0),
+        (first, "lllll1", False, None, 8.0, 1000.0),
+        ("landing/not_stamped.json", "zzzzz1", False, 50.0, 8.0, 1000.0),
+    ]
+    rows += odd
+    schema = "source_file string, icao24 string, on_ground boolean, latitude double, longitude double, baro_altitude double"
+    df = spark.createDataFrame(rows, schema)
+    got = sorted((r.ingested_at, tuple(r.members), r.group_key, r.size) for r in proximity_groups(df).collect())
+
+    want = []
+    pdf = pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")])
+    nodes = pdf[~pdf.on_ground.astype(bool) & pdf.icao24.notna() & (pdf.icao24 != "")
+                & pdf.latitude.notna() & pdf.source_file.str.contains("flights_")]
+    for source, part in nodes.groupby("source_file"):
+        stamp = pd.Timestamp(source.split("_")[1][:14]).to_pydatetime()
+        for members in _brute_force_groups(part.reset_index(drop=True)):
+            want.append((stamp, members, members[0], len(members)))
+    assert got == sorted(want)
+    assert any(len(m) == 40 for _, m, _, _ in got)
+    assert any(m == ("e00001", "e00002") for _, m, _, _ in got)
 
 
 def test_summary_split_adds_up(spark, data_dir):
