@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import payload as P
 from skytally.functions import stamps
+from skytally.operators.joins import bounded_broadcast
 from skytally.schemas import VECTOR_FIELDS, VECTOR_POSITION
 
 LANDING_KEY = ["ingested_at", "landed_at", "source_file"]
@@ -78,10 +79,12 @@ def first_landing_documents(landed: DataFrame) -> DataFrame:
     """The landed rows of each stamp's first landing, one row per stamp, payload unparsed.
 
     Selecting before parsing means every kept document is parsed once and
-    later landings are never parsed.  Only documents landed more than once
-    under the same key take part in a de-duplication.
+    later landings are never parsed.  The first-landing keys (one row per
+    fetch stamp, counted before use) are broadcast, so payloads are matched
+    where they are read and never shuffled; only documents landed more than
+    once under the same key take part in a de-duplication.
     """
-    first = first_landings(landed)
+    first = bounded_broadcast(first_landings(landed))
     rows = stamped(landed).join(first, on=LANDING_KEY, how="inner")
     single = rows.where(F.col("copies") == 1)
     repeated = rows.where(F.col("copies") > 1).dropDuplicates(["ingested_at"])
