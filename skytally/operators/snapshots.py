@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import payload as P
 from skytally.functions import stamps
-from skytally.operators.joins import bounded_broadcast
+from skytally.operators.joins import counted_broadcast
 from skytally.schemas import VECTOR_FIELDS, VECTOR_POSITION
 
 LANDING_KEY = ["ingested_at", "landed_at", "source_file"]
@@ -84,7 +84,7 @@ def first_landing_documents(landed: DataFrame) -> DataFrame:
     where they are read and never shuffled; only documents landed more than
     once under the same key take part in a de-duplication.
     """
-    first = bounded_broadcast(first_landings(landed))
+    first = counted_broadcast(first_landings(landed))
     rows = stamped(landed).join(first, on=LANDING_KEY, how="inner")
     single = rows.where(F.col("copies") == 1)
     repeated = rows.where(F.col("copies") > 1).dropDuplicates(["ingested_at"])
