@@ -94,7 +94,9 @@ def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Colu
     if not days:
         return
     quarantine.quarantine_landings(spark, landed, layout.quarantine)
-    current = archived_as_landed(spark, layout, landed, days).checkpoint()
+    # The archive is already written, so ``current`` is not checkpointed: the
+    # KPI rows are, and the run days below re-read only the file names.
+    current = archived_as_landed(spark, layout, landed, days)
     rows = kpi_rows(current).checkpoint()
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
