@@ -39,8 +39,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     round is stored, so a lost executor costs one round at most.
     """
     forest = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).mapInArrow(_spanning_links, "a long, b long")
-    forest = stored(forest, "links")
-    both = stored(forest.select(F.col("a").alias("node"), F.col("b").alias("other")).union(forest.select("b", "a")).distinct(), "links")
+    both = stored(forest.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("link")).select("link.*"), "links")
     labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), "labels")
     while True:
         seen = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("seen"))

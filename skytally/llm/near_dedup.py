@@ -47,16 +47,22 @@ def _agreement(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1).view(np.uint16)
 
 
+def _similar(one: bytes, two: bytes, percent: int) -> bool:
+    """Whether two full sets of shingle hashes reach the similarity."""
+    one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+    if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
+        return False
+    both = np.sort(np.concatenate((one, two)), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist(), strict=True):
-                one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                shared = len(np.intersect1d(one, two, assume_unique=True)) if 100 * min(len(one), len(two)) >= percent * max(len(one), len(two)) else 0
-                keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
+            keep = [_similar(one, two, percent) for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(name)) for k, name in (("a", "one"), ("b", "two")))
@@ -76,7 +82,7 @@ def _alike(pairs: DataFrame, signed: DataFrame, least: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(compare, "a long, b long")
 
 
-def _tiles(places: DataFrame, labels: DataFrame, signed: DataFrame) -> DataFrame:
+def _tiles(places: DataFrame, labels: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
     """Buckets that still hold several groups, cut into tiles of at most about 1,000 x 1,000 documents.
 
     In each bucket the documents outside its largest group (``asking``) are to be
@@ -93,46 +99,54 @@ def _tiles(places: DataFrame, labels: DataFrame, signed: DataFrame) -> DataFrame
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     asked = rows.select("band", "key", slot("across").alias("x"), every("down").alias("y"), F.lit(False).alias("asking"), "doc_id", "label")
     asking = rows.where("label <> main").select("band", "key", every("across").alias("x"), slot("down").alias("y"), F.lit(True).alias("asking"), "doc_id", "label")
-    tiles = asked.union(asking).join(signed.select("doc_id", "bands"), "doc_id")
+    tiles = asked.union(asking).join(signed.select("doc_id", "bands"), "doc_id").join(sets, "doc_id")
     keys = ["band", "key", "x", "y"]
-    return tiles.repartition(*keys).sortWithinPartitions(*keys).select(F.xxhash64(*keys).alias("tile"), "asking", "doc_id", "label", "bands")
-
-
-def _pairs_across_groups(tiles: DataFrame, least: int, most: int) -> DataFrame:
-    """For each asking document its ``most`` likeliest partners of other groups in the tile."""
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            tile = batch.column("tile").to_numpy()
-            cuts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]
-            for start, end in zip(cuts, cuts[1:]):
-                if held and held[-1].column("tile")[0].as_py() != int(tile[start]):
-                    yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                    held = []
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+    return tiles.repartition(*keys).sortWithinPartitions(*keys).select(F.xxhash64(*keys).alias("tile"), "band", "asking", "doc_id", "label", "bands", "shingles")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        tile = batch.column("tile").to_numpy()
+        cuts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and held[-1].column("tile")[0].as_py() != int(tile[start]):
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _links_across_groups(tiles: DataFrame, least: int, percent: int) -> DataFrame:
+    """One link from each asking document to each other group of its tile that it is similar to.
+
+    A pair that shares several buckets is compared in the first of them.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches):
-            asking = run.column("asking").to_numpy(zero_copy_only=False)
-            ids, labels, values = run.column("doc_id").to_numpy(), run.column("label").to_numpy(), _agreement(run.column("bands"))
-            others = np.flatnonzero(~asking)
-            found = []
-            for i in np.flatnonzero(asking):
-                same = np.where(labels[others] == labels[i], 0, (values[others] == values[i]).sum(axis=1))
-                near = np.flatnonzero(same >= least)
-                if len(near) > most:
-                    near = near[np.argsort(-same[near], kind="stable")[:most]]
-                found.append((np.full(len(near), ids[i]), ids[others[near]]))
-            if found:
-                a, b = (np.concatenate(side) for side in zip(*found))
-                yield record_batch(_PAIRS_ARROW, [np.minimum(a, b), np.maximum(a, b)])
-
-    return tiles.mapInArrow(compare, "a long, b long").distinct()
+        for tile in _whole_tiles(batches):
+            asking = tile.column("asking").to_numpy(zero_copy_only=False)
+            ids, labels, band = tile.column("doc_id").to_numpy(), tile.column("label").to_numpy(), tile.column("band")[0].as_py()
+            slots, shingles = _agreement(tile.column("bands")), tile.column("shingles")
+            bands = slots.view(np.int64)
+            others, links = np.flatnonzero(~asking), []
+            for i in np.flatnonzero(asking).tolist():
+                rows = others[labels[others] != labels[i]]
+                rows = rows[~(bands[rows, :band] == bands[i, :band]).any(axis=1)]
+                same = (slots[rows] == slots[i]).sum(axis=1)
+                linked: set[int] = set()
+                for j in rows[np.argsort(-same, kind="stable")][: np.count_nonzero(same >= least)].tolist():
+                    if labels[j] not in linked and _similar(shingles[i].as_py(), shingles[j].as_py(), percent):
+                        linked.add(labels[j])
+                        links.append((ids[i], ids[j]))
+            if links:
+                yield record_batch(_PAIRS_ARROW, list(zip(*links)))
+
+    return tiles.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -148,9 +162,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     Equal sets count once.  SuperMinHash signatures are cut into 32 bands; texts
     that share a band are candidates.  Every candidate is first compared with the
     best-connected text of its bucket.  Then only texts of different groups in
-    one bucket are left to compare: with their two likeliest partners, then with
-    all that the signatures leave possible (within three standard deviations).
-    Full sets confirm each link, and union-find joins them.
+    one bucket are left to compare, in tiles of bounded size, where the signatures
+    leave a link possible (within three standard deviations).  Full sets confirm
+    each link, and union-find joins them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(_signed, _SIGNED), "signatures")
@@ -174,10 +188,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = stars.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     links = stored(_confirmed(_alike(pairs, signed_candidates, least), sets, percent), "links")
     labels = linked_groups(links)
-    for most in (2, _TILE):
-        more = _pairs_across_groups(_tiles(places, labels, signed_candidates), least, most)
-        links = links.union(stored(_confirmed(more, sets, percent), "links"))
-        labels = linked_groups(links)
+    more = _links_across_groups(_tiles(places, labels, signed_candidates, sets), least, percent)
+    labels = linked_groups(links.union(stored(more, "links")))
 
     groups = classes.join(labels, F.col("first_id") == F.col("node"), "left").select(*same_set, F.coalesce("label", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
