@@ -1,7 +1,8 @@
 """Parsing and judging snapshot payloads.
 
 A payload is one JSON document ``{"time": <epoch s>, "states": [[17 values], ...]}``.
-It is parsed once per landing, on the executors, with ``from_json``.  Each
+It is parsed once per landing, on the executors, with ``from_json``, as the only
+element of a list: text or a second document after the first then shows.  Each
 vector value is kept as a ``VARIANT`` so that the JSON type of every value is
 known: a typed column only accepts a value of its own JSON type and turns
 anything else into NULL.  For the text view of a vector the values are parsed
@@ -28,38 +29,55 @@ VERDICT_NO_STATES = "no_states"
 VERDICT_BAD_WIDTH = "bad_width"
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # JSON integers arrive as one of these variant types.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _schema(element_type: str) -> str:
-    return f"struct<time variant, states array<array<{element_type}>>, {_CORRUPT} string>"
+    document = f"struct<time variant, states array<array<{element_type}>>>"
+    return f"struct<documents array<{document}>, {_CORRUPT} string>"
 
 
 def parse(payload: Column, element_type: str = "variant") -> Column:
-    """The payload as a struct ``(time, states, _corrupt_record)``.
+    """The payload as a struct ``(time, states)``; NULL unless it is one document of that shape.
 
     ``element_type`` is ``variant`` for typed decoding or ``string`` for the
     text of each value.
     """
-    return F.from_json(payload, _schema(element_type), _JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit('{"documents":['), payload, F.lit("]}")), _schema(element_type), _JSON_OPTIONS)
+    only = lambda p: F.when(p[_CORRUPT].isNull() & (F.size(p["documents"]) == 1), F.get(p["documents"], F.lit(0)))
+    # The one-element array binds the parsed payload, which would be parsed again for each use.
+    return F.get(F.transform(F.array(listed), only), F.lit(0))
+
+
+def _documents(payload: Column) -> Column:
+    """The documents in a payload of any shape; NULL when it is not well-formed JSON."""
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
 
 
 def _well_formed_object(payload: Column) -> Column:
-    return F.ltrim(payload).startswith("{") & F.try_parse_json(payload).isNotNull()
+    return F.regexp_like(payload, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(F.size(_documents(payload)) == 1, F.lit(False))
 
 
 def _fallback_states(payload: Column) -> Column:
     """``states`` of a well-formed object whose vectors are not all arrays."""
-    return F.try_variant_get(F.try_parse_json(payload), "$.states", "array<variant>")
+    return F.when(
+        _well_formed_object(payload),
+        F.try_variant_get(F.get(_documents(payload), F.lit(0)), "$.states", "array<variant>"),
+    )
 
 
 def verdict(payload: Column, parsed: Column) -> Column:
     """The verdict of one payload given its parsed struct."""
     states = parsed["states"]
-    corrupt = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    corrupt = parsed.isNull()
     widest = F.array_max(F.transform(states, lambda v: F.size(v)))
     fallback = _fallback_states(payload)
     return (
@@ -75,15 +93,15 @@ def verdict(payload: Column, parsed: Column) -> Column:
     )
 
 
-def n_vectors(parsed: Column) -> Column:
-    """Number of elements of ``states``; NULL when it is missing or unreadable."""
-    return F.when(parsed[_CORRUPT].isNull(), F.size(parsed["states"]))
+def n_vectors(payload: Column, parsed: Column) -> Column:
+    """Number of elements of ``states``, vectors or not; NULL when it is missing or unreadable."""
+    return F.when(parsed.isNotNull(), F.size(parsed["states"])).otherwise(F.size(_fallback_states(payload)))
 
 
 def max_width(parsed: Column) -> Column:
     """Length of the longest vector; NULL when there is no vector."""
     return F.when(
-        parsed[_CORRUPT].isNull(),
+        parsed.isNotNull(),
         F.array_max(F.transform(parsed["states"], lambda v: F.size(v))),
     )
 
@@ -123,4 +141,7 @@ def as_boolean(v: Column) -> Column:
 
 
 def as_int_array(v: Column) -> Column:
-    return F.when(_kind(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<int>"))
+    """A list of JSON integers; NULL when any element is of another type."""
+    values = F.try_variant_get(v, "$", "array<variant>")
+    whole = F.forall(values, lambda x: x.isNull() | _kind(x).isin("VOID", *_INTEGER_TYPES))
+    return F.when(_kind(v).startswith("ARRAY") & whole, F.try_variant_get(v, "$", "array<int>"))

@@ -38,7 +38,8 @@ def ingested_at(source_file: Column | str) -> Column:
     stamp = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)
     )
-    return F.when(s != "", stamp)
+    # Second 60 would roll over to the next minute.
+    return F.when((s != "") & (part(13, 2) < 60), stamp)
 
 
 def is_stamped(source_file: Column | str) -> Column:

@@ -3,8 +3,9 @@
 States are grouped by country, flight phase (ground, climb, descent, level)
 and 1,500 m altitude band.  Each group's median speed and median absolute
 deviation come from mergeable quantile summaries; a state is flagged when its
-robust z-score exceeds ``threshold`` in a group of at least ``min_group``
-states.  The per-group statistics are a small table, joined back by
+robust z-score exceeds ``threshold``.  A country's group of fewer than
+``min_group`` states says little, so its states are judged against those of all
+countries in the same phase and altitude band.  The per-group statistics are a small table, joined back by
 broadcast when it is measured to be small.
 """
 
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from skytally.functions import stamps
 from skytally.operators.joins import bounded_broadcast
 
-GROUP = ["origin_country", "phase", "altitude_band"]
+GROUP = ["peers", "phase", "altitude_band"]
+# Stands for all countries among the peers; no country has an empty name here.
+ALL_COUNTRIES = ""
 MAD_SCALE = 1.4826
 
 
@@ -44,16 +47,22 @@ def with_context(state_vectors: DataFrame) -> DataFrame:
 
 def speed_anomalies(state_vectors: DataFrame, threshold: float = 6.0, min_group: int = 30) -> DataFrame:
     rows = with_context(state_vectors)
-    medians = rows.groupBy(*GROUP).agg(
+    # Each state counts in its country's group and in that of all countries.
+    counted = rows.withColumn("peers", F.explode(F.array_distinct(F.array("origin_country", F.lit(ALL_COUNTRIES)))))
+    medians = counted.groupBy(*GROUP).agg(
         F.percentile_approx("velocity", 0.5, 1000).alias("median_velocity"),
         F.count(F.lit(1)).alias("group_size"),
-    ).where(F.col("group_size") >= min_group)
+    ).where((F.col("group_size") >= min_group) | (F.col("peers") == ALL_COUNTRIES))
     medians = bounded_broadcast(medians)
-    deviations = rows.join(medians, GROUP).withColumn(
+    deviations = counted.join(medians, GROUP).withColumn(
         "deviation", F.abs(F.col("velocity") - F.col("median_velocity"))
     )
     mads = deviations.groupBy(*GROUP).agg(F.percentile_approx("deviation", 0.5, 1000).alias("mad"))
     stats = bounded_broadcast(medians.join(mads, GROUP))
+    large = stats.select(F.col("peers").alias("origin_country"), "phase", "altitude_band", F.lit(True).alias("own"))
+    rows = rows.join(large, ["origin_country", "phase", "altitude_band"], "left").withColumn(
+        "peers", F.when(F.col("own"), F.col("origin_country")).otherwise(ALL_COUNTRIES)
+    )
     scored = rows.join(stats, GROUP).withColumn(
         "robust_z",
         (F.col("velocity") - F.col("median_velocity")) / (F.lit(MAD_SCALE) * F.greatest(F.col("mad"), F.lit(0.5))),

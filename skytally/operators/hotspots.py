@@ -1,8 +1,8 @@
 """Geographic traffic hotspots per day.
 
 Airborne positions are counted per day in cells of a latitude/longitude grid.
-A hotspot is a cell holding at least ``min_positions`` positions and at least
-as many as each of its eight neighbours (ties go to the smaller cell id); its
+A hotspot is a cell holding at least ``min_share`` of the day's positions and at
+least as many as each of its eight neighbours (ties go to the smaller cell id); its
 size is the count of its 3x3 block.  Everything is aggregated on the
 executors: positions become cell counts before any shuffle, and each cell's
 count is sent to its neighbours as nine small rows.
@@ -17,7 +17,7 @@ from skytally.functions import stamps
 from skytally.operators.kpis import non_empty
 
 
-def traffic_hotspots(state_vectors: DataFrame, cell_deg: float = 1.0, min_positions: int = 3) -> DataFrame:
+def traffic_hotspots(state_vectors: DataFrame, cell_deg: float = 1.0, min_share: float = 0.0005) -> DataFrame:
     airborne = state_vectors.where(
         (F.col("on_ground") == F.lit(False))
         & F.col("latitude").isNotNull()
@@ -51,8 +51,9 @@ def traffic_hotspots(state_vectors: DataFrame, cell_deg: float = 1.0, min_positi
         F.max(F.struct("positions", (-F.col("cy")).alias("ny"), (-F.col("cx")).alias("nx"))).alias("top"),
         F.sum("positions").alias("block_positions"),
     )
-    peaks = cells.join(best, ["day", "cy", "cx"]).where(
-        (F.col("positions") >= min_positions)
+    totals = cells.groupBy("day").agg(F.sum("positions").alias("day_positions"))
+    peaks = cells.join(best, ["day", "cy", "cx"]).join(totals, "day").where(
+        (F.col("positions") >= min_share * F.col("day_positions"))
         & (F.col("top.positions") == F.col("positions"))
         & (-F.col("top.ny") == F.col("cy"))
         & (-F.col("top.nx") == F.col("cx"))

@@ -35,8 +35,6 @@ from skytally.plans.workspace import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
 
-GROUP_SCHEMA = "ingested_at timestamp_ntz, group_key string, members array<string>, size int"
-
 # Cells are this many link distances wide (and altitude limits tall): wider
 # than twice the reach, so a neighbourhood touches at most two cells per axis.
 CELL_REACHES = 3

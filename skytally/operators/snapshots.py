@@ -52,13 +52,14 @@ def first_landings(landed: DataFrame) -> DataFrame:
     keys = stamped(landed.select("source_file", "landed_at"))
     per_key = keys.groupBy(*LANDING_KEY).agg(F.count(F.lit(1)).alias("copies"))
     first = per_key.groupBy("ingested_at").agg(
-        F.min(F.struct("landed_at", "source_file", "copies")).alias("first")
+        F.min(F.struct("landed_at", "source_file", "copies")).alias("first"), F.sum("copies").alias("landings")
     )
     return first.select(
         "ingested_at",
         F.col("first.landed_at").alias("landed_at"),
         F.col("first.source_file").alias("source_file"),
         F.col("first.copies").alias("copies"),
+        "landings",
     )
 
 
@@ -79,16 +80,20 @@ def first_landing_documents(landed: DataFrame) -> DataFrame:
     """The landed rows of each stamp's first landing, one row per stamp, payload unparsed.
 
     Selecting before parsing means every kept document is parsed once and
-    later landings are never parsed.  The first-landing keys (one row per
-    fetch stamp, counted before use) are broadcast, so payloads are matched
-    where they are read and never shuffled; only documents landed more than
-    once under the same key take part in a de-duplication.
+    later landings are never parsed.  Only stamps that landed more than once
+    need a look-up of their first landing; those few keys (counted before use)
+    are broadcast, so payloads are matched where they are read and never
+    shuffled.  Only exact repeats of one landing take part in a de-duplication.
     """
-    first = counted_broadcast(first_landings(landed))
-    rows = stamped(landed).join(first, on=LANDING_KEY, how="inner")
-    single = rows.where(F.col("copies") == 1)
+    again = first_landings(landed).where(F.col("landings") > 1)
+    again = counted_broadcast(
+        again.select("ingested_at", F.struct("landed_at", "source_file").alias("first"), "copies")
+    )
+    rows = stamped(landed).join(again, on="ingested_at", how="left")
+    rows = rows.where(F.col("first").isNull() | (F.struct("landed_at", "source_file") == F.col("first")))
+    single = rows.where(F.coalesce(F.col("copies"), F.lit(1)) == 1)
     repeated = rows.where(F.col("copies") > 1).dropDuplicates(["ingested_at"])
-    return single.unionByName(repeated).drop("copies", "ingested_at")
+    return single.unionByName(repeated).drop("first", "copies", "ingested_at")
 
 
 def per_first_landing(
@@ -105,15 +110,18 @@ def per_first_landing(
     kept = per_landing.join(first, on=LANDING_KEY, how="inner")
     for name in additive:
         kept = kept.withColumn(name, F.expr(f"`{name}` div copies"))
-    return kept.drop("copies")
+    return kept.drop("copies", "landings")
 
 
 def vectors(judged_landings: DataFrame) -> DataFrame:
-    """One row per state vector of every valid landing: ``position`` and ``vector``."""
-    return judged_landings.where(F.col("verdict") == P.VERDICT_OK).select(
-        *LANDING_KEY,
-        F.posexplode("doc.states").alias("position", "vector"),
-    )
+    """One row per state vector of every valid landing: ``position`` and ``vector``.
+
+    The verdict is tested inside the generator.  As a filter before it, Spark
+    would push it below the parse and parse every payload again for it.
+    """
+    states = F.when(F.col("verdict") == P.VERDICT_OK, F.col("doc.states"))
+    exploded = judged_landings.select(*LANDING_KEY, F.posexplode_outer(states).alias("position", "vector"))
+    return exploded.where(F.col("position").isNotNull())
 
 
 def field(name: str, vector: Column | str = "vector") -> Column:
@@ -135,7 +143,7 @@ def snapshot_verdicts(landed: DataFrame) -> DataFrame:
     return judged(first_landing_documents(landed)).select(
         *LANDING_KEY,
         "verdict",
-        P.n_vectors(F.col("doc")).cast("bigint").alias("n_vectors"),
+        P.n_vectors(F.col("payload"), F.col("doc")).cast("bigint").alias("n_vectors"),
         P.max_width(F.col("doc")).alias("max_width"),
     )
 

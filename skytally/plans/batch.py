@@ -87,13 +87,16 @@ def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
     exports.export_gold(spark, exports.daily_gold(silver), layout.gold)
 
 
-def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> None:
-    """Run the whole load over ``landed`` (rows of ``source_file, payload, landed_at``)."""
+def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> list:
+    """Keep unusable landings aside, archive the others and upsert their KPI rows.
+
+    Returns the run days of the valid snapshots.
+    """
     kpi_table.create_kpi_table(spark, layout.kpis)
+    quarantine.quarantine_landings(spark, landed, layout.quarantine)
     days = bronze.archive_landings(spark, landed, layout.archive)
     if not days:
-        return
-    quarantine.quarantine_landings(spark, landed, layout.quarantine)
+        return []
     # The archive is already written, so ``current`` is not checkpointed: the
     # KPI rows are, and the run days below re-read only the file names.
     current = archived_as_landed(spark, layout, landed, days)
@@ -101,12 +104,10 @@ def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Colu
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     kpi_table.upsert_kpis(spark, fits, layout.kpis, load_time)
-    run_days = [
-        r.d
-        for r in current.select(
-            stamps.run_date(stamps.window_start(stamps.ingested_at("source_file"))).alias("d")
-        )
-        .distinct()
-        .collect()
-    ]
-    export_days(spark, layout, run_days)
+    day = stamps.run_date(stamps.window_start(stamps.ingested_at("source_file")))
+    return [r.d for r in current.select(day.alias("d")).distinct().collect()]
+
+
+def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> None:
+    """Run the whole load over ``landed`` (rows of ``source_file, payload, landed_at``)."""
+    export_days(spark, layout, load_kpis(spark, landed, layout, load_time))

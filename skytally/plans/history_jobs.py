@@ -98,11 +98,6 @@ def traffic_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame
     return forecast.next_day_forecast(tables.kpi_history(spark, root), days)
 
 
-def kpi_history_view(spark: SparkSession, root: str) -> DataFrame:
-    """The history sorted for the dashboard: busiest first, ties repeatable."""
-    return tables.kpi_history(spark, root).orderBy(*R.traffic_order())
-
-
 def detail_table(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """The dashboard's detail table as text, after an optional country search."""
     return R.format_detail(R.search_country(tables.kpi_history(spark, root), pattern))

@@ -58,6 +58,14 @@ def kpi_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return kpi_table.read_kpis(spark, layout.kpis)
 
 
+def rejected_kpi_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI rows of the landed snapshots that a load keeps aside, with the reason."""
+    layout = batch.Layout(new_run_folder(spark, "rejected-rows"))
+    _, rejected = quarantine.split_overlong(batch.kpi_rows(tables.snapshots(spark, root)))
+    quarantine.quarantine_rows(spark, rejected, layout.quarantine)
+    return quarantine.read_quarantined_rows(spark, layout.quarantine).drop("ingested_at")
+
+
 def kpi_backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild KPI rows from the archived vectors and upsert them into a copy of the history."""
     layout = _seeded_layout(spark, root, "kpi-backfill")

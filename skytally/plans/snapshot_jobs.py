@@ -73,11 +73,6 @@ def latest_snapshot_per_day(spark: SparkSession, root: str) -> DataFrame:
     return K.latest_valid_snapshot_per_day(verdicts)
 
 
-def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file name the load cannot use, with the reason."""
-    return feed.quarantine_rejects(tables.snapshots(spark, root))
-
-
 def snapshot_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots per fetch day and verdict."""
     return feed.quality_by_day(S.snapshot_verdicts(tables.snapshots(spark, root)))
@@ -120,16 +115,17 @@ def envelope_time_skew(spark: SparkSession, root: str) -> DataFrame:
     return feed.envelope_time_skew(tables.snapshots(spark, root))
 
 
-def daily_distinct_aircraft(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:
+def daily_distinct_aircraft(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
     """Estimated distinct aircraft per fetch day over the archive and the valid snapshots.
 
     Both sources are reduced to HyperLogLog sketches per day (snapshots per
     landing first, keeping only first landings), and the sketches are merged.
+    A sketch has 2 to the power ``lg_k`` registers.
     """
     landed = tables.snapshots(spark, root)
     aircraft = F.when(K.non_empty("icao24"), F.col("icao24"))
     vectors = S.landing_vectors(landed, ["icao24"])
-    per_landing = vectors.groupBy(*S.LANDING_KEY).agg(F.hll_sketch_agg(aircraft).alias("sketch"))
+    per_landing = vectors.groupBy(*S.LANDING_KEY).agg(F.hll_sketch_agg(aircraft, lg_k).alias("sketch"))
     from_snapshots = S.per_first_landing(per_landing, landed, []).select(
         F.col("ingested_at").cast("date").alias("day"), "sketch"
     )
@@ -137,7 +133,7 @@ def daily_distinct_aircraft(spark: SparkSession, root: str, relative_sd: float =
         stamps.ingested_at("source_file").cast("date").alias("day"), "icao24"
     )
     from_archive = archive.where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.hll_sketch_agg(aircraft).alias("sketch")
+        F.hll_sketch_agg(aircraft, lg_k).alias("sketch")
     )
     merged = from_snapshots.unionByName(from_archive).groupBy("day").agg(
         F.hll_union_agg("sketch").alias("sketch")

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from skytally.schemas import LANDED
 
-# Only files that look like fetched snapshots are read; stray names such as
-# "*.json.tmp" and "*.json.part" never reach the jobs.
-SNAPSHOT_GLOB = "flights_*.json"
-
 
 def _shape(raw: DataFrame) -> DataFrame:
     return raw.select(
@@ -31,11 +27,11 @@ def read_landing(spark: SparkSession, path: str, streaming: bool = False,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON documents under ``path`` as rows of ``source_file, payload, landed_at``.
 
-    With ``streaming=True`` new files are picked up as they land, oldest first.
+    Files under any name are read, so that those without a fetch stamp can be
+    listed and kept aside.  With ``streaming=True`` new files are picked up as they land, oldest first.
     """
     if streaming:
         reader = spark.readStream.format("text").option("wholetext", True)
-        reader = reader.option("pathGlobFilter", SNAPSHOT_GLOB)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         raw = reader.load(path)
@@ -43,7 +39,6 @@ def read_landing(spark: SparkSession, path: str, streaming: bool = False,
         raw = (
             spark.read.format("text")
             .option("wholetext", True)
-            .option("pathGlobFilter", SNAPSHOT_GLOB)
             .option("recursiveFileLookup", True)
             .load(path)
         )

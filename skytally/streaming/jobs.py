@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions import stamps
 from skytally.operators import kpis as K
-from skytally.plans import batch, bronze, kpi_table, quarantine, storage
+from skytally.plans import batch, bronze, kpi_table, storage
 from skytally.plans.workspace import checkpoint_root
 
 FETCH_INTERVAL = "30 minutes"
@@ -86,13 +86,13 @@ def start_bronze(
 
 
 def start_validation(
-    landed_stream: DataFrame, quarantine_root: str, checkpoint: str,
+    landed_stream: DataFrame, layout: batch.Layout, checkpoint: str,
     available_now: bool = False, interval: str = FETCH_INTERVAL,
 ) -> StreamingQuery:
-    """Judge each landed file name once and keep the unusable ones aside."""
+    """Judge each landed file name once; unusable ones are kept aside, valid ones go on to the KPI table."""
     return _start(
         landed_stream,
-        lambda spark, df, _: quarantine.quarantine_landings(spark, df, quarantine_root),
+        lambda spark, df, _: batch.load_kpis(spark, df, layout),
         checkpoint,
         available_now,
         interval,
@@ -202,7 +202,7 @@ def start_latest_country_state(
     def body(spark: SparkSession, df: DataFrame, batch_id: int) -> None:
         if batch_id in _versions(spark, layout):
             return
-        fresh = _snapshot_kpis_of_batch(spark, df, layout).where(K.fits_kpi_table())
+        fresh = _snapshot_kpis_of_batch(spark, df, layout)
         fresh = fresh.withColumn("window_start", stamps.window_start("ingested_at"))
         prior = read_latest_country_state(spark, layout)
         merged = latest_per_country(prior.unionByName(fresh.select(*prior.columns)))
@@ -254,7 +254,7 @@ def start_window_totals(
     kpis_path, totals_path = _totals_paths(layout)
 
     def body(spark: SparkSession, df: DataFrame, _: int) -> None:
-        fresh = K.latest_per_window(_snapshot_kpis_of_batch(spark, df, layout))
+        fresh = K.latest_per_window(_snapshot_kpis_of_batch(spark, df, layout), keep_overlong=True)
         days = kpi_table.upsert_kpis(spark, fresh, kpis_path)
         if not days:
             return

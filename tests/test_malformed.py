@@ -20,6 +20,11 @@ LONG = X.EXAMPLE_VECTOR + [1]
         ('{"time": 1, "states": [["a", ', "invalid_json", None, None),
         ("", "invalid_json", None, None),
         ("[1, 2]", "invalid_json", None, None),
+        ('{"states": []} x', "invalid_json", None, None),
+        ('{"states": []} {"states": []}', "invalid_json", None, None),
+        ('{"time": NaN}', "invalid_json", None, None),
+        ("{'time': 1}", "invalid_json", None, None),
+        ('{"states": [1, 2]}', "bad_width", 2, None),
         ('{"time": 1}', "no_states", None, None),
         ('{"time": 1, "states": null}', "no_states", None, None),
         ('{"time": 1, "states": []}', "no_states", 0, None),
@@ -69,3 +74,11 @@ def test_rejects_and_stray_names(spark):
     }
     strays = {r.source_file for r in feed.stray_files(landed).collect()}
     assert strays == {"landing/flights_latest.json", "landing/flights_20260101103005.json.tmp"}
+
+
+@pytest.mark.parametrize("sensors,expected", [([1, 2], [1, 2]), (["1", "2"], None), ([1, 2.5], None), ([True], None), ([], [])])
+def test_sensors_are_whole_numbers(spark, sensors, expected):
+    vector = list(X.EXAMPLE_VECTOR)
+    vector[12] = sensors
+    row = S.decoded_vectors(X.landed(spark, [X.landing(X.FILE_A, json.dumps({"states": [vector]}))])).first()
+    assert row.sensors == expected

@@ -48,6 +48,7 @@ CASES = [
     (archive_jobs.emergency_squawks, archive_jobs.EMERGENCY_SQUAWKS_SQL),
     (archive_jobs.position_source_mix, archive_jobs.POSITION_SOURCE_MIX_SQL),
     (archive_jobs.flight_legs, archive_jobs.FLIGHT_LEGS_SQL),
+    (archive_jobs.takeoffs_and_landings, archive_jobs.TAKEOFFS_AND_LANDINGS_SQL),
     (archive_jobs.kpi_reconcile_archive, archive_jobs.KPI_RECONCILE_ARCHIVE_SQL),
     (load_jobs.bronze_archive, load_jobs.BRONZE_ARCHIVE_SQL),
     (load_jobs.quarantined_landings, load_jobs.QUARANTINE_REJECTS_SQL),
