@@ -224,17 +224,17 @@ FROM s FULL OUTER JOIN a ON s.window_start = a.window_start AND s.origin_country
 
 TAKEOFFS_AND_LANDINGS_SQL = r"""
 WITH seen AS (
-  SELECT icao24, try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') AS at,
+  SELECT icao24, try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S') AS seen_at,
     on_ground, CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN {'lat': latitude, 'lon': longitude} END AS place
   FROM state_vectors WHERE icao24 <> ''
 ), sightings AS (
-  SELECT icao24, at, bool_and(on_ground) AS ground, min(place) AS place FROM seen WHERE at IS NOT NULL
-  GROUP BY icao24, at HAVING bool_and(on_ground) = bool_or(on_ground)
+  SELECT icao24, seen_at, bool_and(on_ground) AS ground, min(place) AS place FROM seen WHERE seen_at IS NOT NULL
+  GROUP BY icao24, seen_at HAVING bool_and(on_ground) = bool_or(on_ground)
 ), pairs AS (
-  SELECT *, lag(at) OVER w AS before_at, lag(ground) OVER w AS before_ground, lag(place) OVER w AS before_place
-  FROM sightings WINDOW w AS (PARTITION BY icao24 ORDER BY at)
+  SELECT *, lag(seen_at) OVER w AS before_at, lag(ground) OVER w AS before_ground, lag(place) OVER w AS before_place
+  FROM sightings WINDOW w AS (PARTITION BY icao24 ORDER BY seen_at)
 )
-SELECT icao24, CASE WHEN ground THEN 'landing' ELSE 'takeoff' END AS event, before_at AS seen_before, at AS seen_after,
+SELECT icao24, CASE WHEN ground THEN 'landing' ELSE 'takeoff' END AS event, before_at AS seen_before, seen_at AS seen_after,
   CASE WHEN ground THEN place.lat ELSE before_place.lat END AS latitude,
   CASE WHEN ground THEN place.lon ELSE before_place.lon END AS longitude
 FROM pairs WHERE before_ground <> ground
