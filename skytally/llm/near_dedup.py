@@ -17,7 +17,7 @@ from skytally.llm.super_min_hash import SLOTS, signatures
 #: Slots of a band. Texts of similarity 0.75 miss all 32 bands once in 200,000 times.
 _BAND_SLOTS = 4
 _TILE = 1_000
-_TEXT_SLICE = 1 << 20
+_TEXT_SLICE, _SETS_SLICE = 1 << 20, 4 << 20
 
 _SIGNED = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
 _SIGNED_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -61,7 +61,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, "one", _SETS_SLICE):
             keep = [_similar(one, two, percent) for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) ->
     A single longer value makes a batch of its own.
     """
     for batch in batches:
-        sizes = [len(value) for value in text_bytes(batch.column(column))]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
             if row > start and held + size > limit:
