@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.patricia import PatriciaTrie
-from skytally.llm.staging import record_batch, text_bytes, without
+from skytally.llm.staging import record_batch, small_slices, text_bytes, without
 
 _KEYS = "doc_id long, n_bytes long, text_sha256 string"
 _PARTS = "n_bytes long, content_hash long, digest binary, text binary, doc_id long, copies long"
@@ -27,7 +27,7 @@ def _better(a: int | None, b: int | None, largest: bool) -> int | None:
 
 
 def _text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_slices(batches):
         texts = [text.lower() for text in text_bytes(batch.column("text"))]
         yield record_batch(_KEYS_ARROW, [batch.column("doc_id"), [len(t) for t in texts], [sha256(t).hexdigest() for t in texts]])
 
@@ -53,7 +53,7 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text of the task with its first copy; further copies as counts without text."""
         more: dict[bytes, list] = {}
-        for batch in batches:
+        for batch in small_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")), strict=True):
                 text = text.lower()
@@ -72,7 +72,7 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
     def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, more = PatriciaTrie(merge), {}
-        for batch in batches:
+        for batch in small_slices(batches):
             for n_bytes, _, digest, text, doc_id, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 value = (n_bytes, digest, doc_id, copies)
                 if text is not None:

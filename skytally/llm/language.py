@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.staging import record_batch, without
+from skytally.llm.staging import record_batch, small_slices, without
 
 UNDETERMINED = "und"
 _BUCKET_BITS = 15
@@ -71,7 +71,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_slices(batches):
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
                 if _LETTER.search(text):
                     grams = ngram_buckets(text)
@@ -111,7 +111,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, least_lead: float =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in small_slices(batches):
             out = []
             for text in batch.column("text").to_pylist():
                 if not text or not known.languages or not _LETTER.search(text):

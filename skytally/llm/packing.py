@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.byte_pairs import load_encoding
-from skytally.llm.staging import record_batch, stored
+from skytally.llm.staging import record_batch, small_slices, stored
 
 #: Follows every document's tokens.
 END_OF_DOCUMENT = 0
@@ -36,7 +36,7 @@ def _tokenised(texts: DataFrame, tokenizer: str, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer)
-        for batch in batches:
+        for batch in small_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], np.uint16)

@@ -41,7 +41,7 @@ def record_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     )
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``limit`` bytes in each.
 
     A single longer value makes a batch of its own.

@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.staging import record_batch, stored
+from skytally.llm.staging import record_batch, small_slices, stored
 
 #: Phrases in which a listed word is harmless.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "clown nose", "circus clown", "pond scum", "soap scum")
@@ -121,7 +121,7 @@ def _distinct_stems(weights: dict[str, float], docs: dict[str, int]) -> dict[str
 def _signals(docs: DataFrame, lexicon: dict[str, float], exceptions: tuple[str, ...]) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon, exceptions)
-        for batch in batches:
+        for batch in small_slices(batches):
             out = []
             for text in batch.column("text").to_pylist():
                 weights = matcher.weights(fold(text or ""))
