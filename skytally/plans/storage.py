@@ -1,7 +1,8 @@
 """File-system helpers for sinks, through the Hadoop FileSystem API.
 
 They work on any file system Spark can write to (local, HDFS, object stores)
-and only list, create and rename; nothing here deletes a path.
+and list, create and rename; the only deletion is of a folder that the caller
+has made in the same run.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return found
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, atomically replacing an earlier ``target``."""
     jvm = _jvm(spark)

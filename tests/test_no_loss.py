@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions import stamps
@@ -96,3 +98,23 @@ def test_stamp_and_case_edges(spark):
         (fold_case(F.lit("Straße")) == fold_case(F.lit("STRASSE"))).alias("sharp"),
     ).first()
     assert tuple(row) == (None, False, True)
+
+
+def test_interrupted_upsert_is_completed(spark, work_dir, monkeypatch):
+    path = os.path.join(work_dir, "kpis")
+    window = dt.datetime(2026, 1, 1, 10)
+    old = spark.createDataFrame([(window, "Imported", 5, 1.0, 0, window)], "window_start timestamp_ntz, origin_country string, total_flights long, avg_velocity double, on_ground long, load_time timestamp_ntz")
+    kpi_table.import_rows(spark, old, path)
+    new = old.selectExpr("window_start", "'New' origin_country", "total_flights", "avg_velocity", "on_ground", "window_start ingested_at")
+
+    def stop(rows, target):
+        """The day is already gone when the run ends."""
+        shutil.move(os.path.join(target, "run_date=2026-01-01"), os.path.join(work_dir, "gone"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(kpi_table, "_replace_days", stop)
+        kpi_table.upsert_kpis(spark, new, path)
+    for _ in range(2):
+        kpi_table.upsert_kpis(spark, new, path)
+        assert sorted(r.origin_country for r in kpi_table.read_kpis(spark, path).collect()) == ["Imported", "New"]
