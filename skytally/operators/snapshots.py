@@ -113,14 +113,14 @@ def per_first_landing(
     return kept.drop("copies", "landings")
 
 
-def vectors(judged_landings: DataFrame) -> DataFrame:
-    """One row per state vector of every valid landing: ``position`` and ``vector``.
+def vectors(judged_landings: DataFrame, *more: str) -> DataFrame:
+    """One row per state vector of every valid landing: ``position``, ``vector`` and the columns named in ``more``.
 
     The verdict is tested inside the generator.  As a filter before it, Spark
     would push it below the parse and parse every payload again for it.
     """
     states = F.when(F.col("verdict") == P.VERDICT_OK, F.col("doc.states"))
-    exploded = judged_landings.select(*LANDING_KEY, F.posexplode_outer(states).alias("position", "vector"))
+    exploded = judged_landings.select(*LANDING_KEY, *more, F.posexplode_outer(states).alias("position", "vector"))
     return exploded.where(F.col("position").isNotNull())
 
 

@@ -26,6 +26,7 @@ from skytally.functions import stamps
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
 from skytally.plans import bronze, exports, kpi_table, quarantine
+from skytally.sources import landing
 
 
 @dataclass(frozen=True)
@@ -111,3 +112,9 @@ def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time:
 def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> None:
     """Run the whole load over ``landed`` (rows of ``source_file, payload, landed_at``)."""
     export_days(spark, layout, load_kpis(spark, landed, layout, load_time))
+
+
+def load_files(spark: SparkSession, folder: str, layout: Layout, namespace: str) -> DataFrame:
+    """Run the whole load over the JSON files landed in ``folder``; return the catalog's KPI table."""
+    load(spark, landing.read_landing(spark, folder), layout)
+    return kpi_table.register_kpi_table(spark, layout.kpis, namespace)

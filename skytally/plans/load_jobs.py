@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import history as H
 from skytally.operators import kpis as K
-from skytally.plans import batch, bronze, exports, kpi_table, quarantine, snapshot_jobs
+from skytally.plans import batch, bronze, exports, kpi_table, quarantine, snapshot_jobs, vector_archive
 from skytally.plans.workspace import checkpoint_root, new_run_folder
 from skytally.schemas import KPI_STORED
 from skytally.sources import silver_csv, tables
@@ -78,6 +78,12 @@ def kpi_backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
     return kpi_table.read_kpis(spark, layout.kpis)
 
 
+def state_archive_append(spark: SparkSession, root: str) -> DataFrame:
+    """The archive of decoded vectors extended with every newly landed valid snapshot."""
+    added = new_run_folder(spark, "vector-archive")
+    return vector_archive.append_vectors(spark, tables.snapshots(spark, root), tables.state_vectors(spark, root), added)
+
+
 def kpi_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Reduce a copy of the KPI history to one row per key, replacing the table."""
     layout = _seeded_layout(spark, root, "kpi-dedupe")
@@ -181,3 +187,21 @@ FROM typed t JOIN latest l USING (ingested_at)
 WHERE t.origin_country IS NOT NULL AND t.origin_country <> ''
 GROUP BY 1, 2
 """
+
+STATE_ARCHIVE_APPEND_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + r"""
+, times AS MATERIALIZED (
+  SELECT ingested_at, CAST(payload ->> '$.time' AS BIGINT) AS snapshot_time FROM judged WHERE verdict = 'ok'
+), fresh AS (
+  SELECT 'archive/' || regexp_extract(v.source_file, '[^/]*$') AS source_file, t.snapshot_time, v.vec
+  FROM vectors v JOIN times t USING (ingested_at)
+  WHERE regexp_extract(v.source_file, '[^/]*$') NOT IN (SELECT regexp_extract(source_file, '[^/]*$') FROM state_vectors)
+)
+SELECT * FROM state_vectors
+UNION ALL
+SELECT source_file, snapshot_time, vec ->> '$[0]', vec ->> '$[1]', vec ->> '$[2]',
+  CAST(vec ->> '$[3]' AS BIGINT), CAST(vec ->> '$[4]' AS BIGINT), CAST(vec ->> '$[5]' AS DOUBLE), CAST(vec ->> '$[6]' AS DOUBLE),
+  CAST(vec ->> '$[7]' AS DOUBLE), CAST(vec ->> '$[8]' AS BOOLEAN), CAST(vec ->> '$[9]' AS DOUBLE), CAST(vec ->> '$[10]' AS DOUBLE),
+  CAST(vec ->> '$[11]' AS DOUBLE), CAST(vec -> '$[12]' AS INTEGER[]), CAST(vec ->> '$[13]' AS DOUBLE), vec ->> '$[14]',
+  CAST(vec ->> '$[15]' AS BOOLEAN), CAST(vec ->> '$[16]' AS INTEGER)
+FROM fresh
+"""

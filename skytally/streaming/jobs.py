@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions import stamps
 from skytally.operators import kpis as K
+from skytally.operators import snapshots as S
 from skytally.plans import batch, bronze, kpi_table, storage
 from skytally.plans.workspace import checkpoint_root
 
@@ -166,47 +167,108 @@ def latest_per_country(rows: DataFrame) -> DataFrame:
     return best.select("origin_country", "b.*")
 
 
-def _state_root(layout: batch.Layout) -> str:
-    return f"{layout.root.rstrip('/')}/latest_country_state"
-
-
-def _versions(spark: SparkSession, layout: batch.Layout) -> dict[int, str]:
+def _versions(spark: SparkSession, state: str) -> dict[int, str]:
     """Complete state versions by batch id: folders ``version=<batch id>_<attempt>`` with ``_SUCCESS``."""
     found = {}
-    for p in storage.list_files(spark, _state_root(layout), "_SUCCESS"):
+    for p in storage.list_files(spark, state, "_SUCCESS"):
         if "version=" in p:
             folder = p.rsplit("/", 1)[0]
             found[int(folder.split("version=")[1].split("_")[0])] = folder
     return found
 
 
+def _newest(spark: SparkSession, versions: dict[int, str], schema: str) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions[max(versions)])
+
+
+def _advance(
+    spark: SparkSession, state: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Write the state after a micro-batch as a new version, made by ``merge`` from the newest one.
+
+    A replayed batch finds its version already written and leaves it, and an attempt
+    cut short is ignored because it has no ``_SUCCESS`` marker.
+    """
+    versions = _versions(spark, state)
+    if batch_id not in versions:
+        merge(_newest(spark, versions, schema)).write.parquet(f"{state}/version={batch_id}_{uuid.uuid4().hex[:8]}")
+
+
+def _country_state(layout: batch.Layout) -> str:
+    return f"{layout.root.rstrip('/')}/latest_country_state"
+
+
 def read_latest_country_state(spark: SparkSession, layout: batch.Layout) -> DataFrame:
     """The newest complete version of the per-country state."""
-    versions = _versions(spark, layout)
-    if not versions:
-        return spark.createDataFrame([], LATEST_STATE_SCHEMA)
-    return spark.read.schema(LATEST_STATE_SCHEMA).parquet(versions[max(versions)])
+    return _newest(spark, _versions(spark, _country_state(layout)), LATEST_STATE_SCHEMA)
 
 
 def start_latest_country_state(
     landed_stream: DataFrame, layout: batch.Layout, checkpoint: str,
     available_now: bool = False, interval: str = FETCH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep, per country, the KPI row of its most recent window as snapshots land.
+    """Keep, per country, the KPI row of its most recent window as snapshots land."""
+
+    def body(spark: SparkSession, df: DataFrame, batch_id: int) -> None:
+        fresh = _snapshot_kpis_of_batch(spark, df, layout)
+        fresh = fresh.withColumn("window_start", stamps.window_start("ingested_at"))
+        _advance(
+            spark, _country_state(layout), batch_id, LATEST_STATE_SCHEMA,
+            lambda prior: latest_per_country(prior.unionByName(fresh.select(*prior.columns))),
+        )
 
-    Each micro-batch writes a new version of the small state folder; a replayed
-    batch finds its version already written and leaves it, and an attempt cut
-    short is ignored because it has no ``_SUCCESS`` marker.
+    return _start(landed_stream, body, checkpoint, available_now, interval)
+
+
+# Last known position per aircraft: one row per aircraft ever seen, however many snapshots land.
+
+_POSITION_FIELDS = [
+    "callsign", "origin_country", "longitude", "latitude", "baro_altitude", "on_ground", "velocity", "true_track",
+]
+POSITIONS_SCHEMA = (
+    "icao24 string, ingested_at timestamp_ntz, position int, callsign string, origin_country string, longitude double, "
+    "latitude double, baro_altitude double, on_ground boolean, velocity double, true_track double"
+)
+
+
+def last_positions(rows: DataFrame) -> DataFrame:
+    """Per aircraft id: the located vector of its newest snapshot, the last one within it."""
+    located = rows.where((F.col("icao24") != "") & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    values = F.struct("ingested_at", "position", *_POSITION_FIELDS)
+    best = located.groupBy("icao24").agg(F.max_by(values, F.struct("ingested_at", "position")).alias("b"))
+    return best.select("icao24", "b.*")
+
+
+def _positions_state(layout: batch.Layout) -> str:
+    return f"{layout.root.rstrip('/')}/aircraft_positions"
+
+
+def read_aircraft_positions(spark: SparkSession, layout: batch.Layout) -> DataFrame:
+    """Every aircraft's last known position."""
+    return _newest(spark, _versions(spark, _positions_state(layout)), POSITIONS_SCHEMA).drop("position")
+
+
+def start_aircraft_positions(
+    landed_stream: DataFrame, layout: batch.Layout, checkpoint: str,
+    available_now: bool = False, interval: str = FETCH_INTERVAL,
+) -> StreamingQuery:
+    """Keep every aircraft's last known position current as snapshots land.
+
+    The archive decides which landing of a stamp counts, so one that lands again changes nothing.
     """
 
     def body(spark: SparkSession, df: DataFrame, batch_id: int) -> None:
-        if batch_id in _versions(spark, layout):
+        days = bronze.archive_landings(spark, df, layout.archive)
+        if not days:
             return
-        fresh = _snapshot_kpis_of_batch(spark, df, layout)
-        fresh = fresh.withColumn("window_start", stamps.window_start("ingested_at"))
-        prior = read_latest_country_state(spark, layout)
-        merged = latest_per_country(prior.unionByName(fresh.select(*prior.columns)))
-        merged.write.parquet(f"{_state_root(layout)}/version={batch_id}_{uuid.uuid4().hex[:8]}")
+        current = S.vectors(S.judged(batch.archived_as_landed(spark, layout, df, days)))
+        fresh = current.select("ingested_at", "position", *S.decoded_fields(["icao24", *_POSITION_FIELDS]))
+        _advance(
+            spark, _positions_state(layout), batch_id, POSITIONS_SCHEMA,
+            lambda prior: last_positions(prior.unionByName(fresh)),
+        )
 
     return _start(landed_stream, body, checkpoint, available_now, interval)
 
