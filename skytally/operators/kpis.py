@@ -64,7 +64,7 @@ def snapshot_country_kpis(landed: DataFrame, airborne_only: bool = False) -> Dat
     """
     vectors = S.landing_vectors(landed, MEASURE_FIELDS)
     partial = partial_country_measures(vectors, S.LANDING_KEY, airborne_only)
-    kept = S.per_first_landing(partial, landed, ["total_flights", "on_ground"])
+    kept = S.per_first_landing(partial, landed)
     return finish_measures(kept).select(
         "ingested_at", "origin_country", "total_flights", "avg_velocity", "on_ground"
     )

@@ -3,8 +3,9 @@
 The landing area can hold the same fetch more than once: exact repeats, the
 same file landed again hours later, or another document landed under an old
 name.  A fetch stamp is counted once, through its **first landing** (earliest
-``landed_at``, then file name).  The keys of first landings come from a scan
-that reads only file names and landing times.
+``landed_at``, then file name).  The readers give every landing an id of its
+own, ``landing_id``, so that exact repeats can be told apart without comparing
+payloads.  First landings come from a scan of names, times and ids alone.
 
 Two ways keep the first landing:
 
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from skytally.functions import payload as P
 from skytally.functions import stamps
 from skytally.operators.joins import counted_broadcast
+from skytally.plans.workspace import checkpoint_root
 from skytally.schemas import VECTOR_FIELDS, VECTOR_POSITION
 
-LANDING_KEY = ["ingested_at", "landed_at", "source_file"]
+#: What aggregates per landing are grouped by.
+LANDING_KEY = ["ingested_at", "landing_id"]
 
 _ACCESSORS = {
     "string": P.as_string,
@@ -44,23 +47,24 @@ def stamped(landed: DataFrame) -> DataFrame:
     )
 
 
+def identified(landed: DataFrame) -> DataFrame:
+    """``landed`` with a ``landing_id``; rows that a reader did not number are written out once with one."""
+    if "landing_id" in landed.columns:
+        return landed
+    checkpoint_root(landed.sparkSession)
+    return landed.withColumn("landing_id", F.monotonically_increasing_id()).checkpoint()
+
+
 def first_landings(landed: DataFrame) -> DataFrame:
-    """One row per stamp: the key of its first landing and how many exact copies share it.
+    """One row per stamp: its first landing and how often the stamp landed.
 
-    Reads only ``source_file`` and ``landed_at``, so the scan skips payloads.
+    The scan skips payloads.
     """
-    keys = stamped(landed.select("source_file", "landed_at"))
-    per_key = keys.groupBy(*LANDING_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    first = per_key.groupBy("ingested_at").agg(
-        F.min(F.struct("landed_at", "source_file", "copies")).alias("first"), F.sum("copies").alias("landings")
-    )
-    return first.select(
-        "ingested_at",
-        F.col("first.landed_at").alias("landed_at"),
-        F.col("first.source_file").alias("source_file"),
-        F.col("first.copies").alias("copies"),
-        "landings",
+    keys = stamped(landed.select("source_file", "landed_at", "landing_id"))
+    first = keys.groupBy("ingested_at").agg(
+        F.min(F.struct("landed_at", "source_file", "landing_id")).alias("first"), F.count(F.lit(1)).alias("landings")
     )
+    return first.select("ingested_at", "first.*", "landings")
 
 
 def judged(landed: DataFrame, element_type: str = "variant") -> DataFrame:
@@ -76,45 +80,34 @@ def judged(landed: DataFrame, element_type: str = "variant") -> DataFrame:
     )
 
 
-def first_landing_documents(landed: DataFrame) -> DataFrame:
+def first_landing_documents(landed: DataFrame, archived: DataFrame | None = None) -> DataFrame:
     """The landed rows of each stamp's first landing, one row per stamp, payload unparsed.
 
+    Stamps that ``archived`` (rows with ``ingested_at``) holds are left out.
     Selecting before parsing means every kept document is parsed once and
     later landings are never parsed.  Only stamps that landed more than once
-    need a look-up of their first landing; those few keys (counted before use)
-    are broadcast, so payloads are matched where they are read and never
-    shuffled.  Only exact repeats of one landing take part in a de-duplication.
-    """
-    again = first_landings(landed).where(F.col("landings") > 1)
-    again = counted_broadcast(
-        again.select("ingested_at", F.struct("landed_at", "source_file").alias("first"), "copies")
-    )
-    rows = stamped(landed).join(again, on="ingested_at", how="left")
-    rows = rows.where(F.col("first").isNull() | (F.struct("landed_at", "source_file") == F.col("first")))
-    single = rows.where(F.coalesce(F.col("copies"), F.lit(1)) == 1)
-    repeated = rows.where(F.col("copies") > 1).dropDuplicates(["ingested_at"])
-    return single.unionByName(repeated).drop("first", "copies", "ingested_at")
-
-
-def per_first_landing(
-    per_landing: DataFrame, landed: DataFrame, additive: list[str]
-) -> DataFrame:
-    """Keep aggregates of first landings, undoing the sum over exact copies.
-
-    ``per_landing`` holds aggregates grouped by the landing key (and possibly
-    more keys).  Counts listed in ``additive`` were summed over exact copies of
-    the landing and are divided by their number; ratios and distinct counts
-    are unaffected by copies.
+    or are archived need a look-up; those few keys (counted before use) are
+    broadcast, so payloads are read in one scan and matched where they are read.
     """
     first = first_landings(landed)
-    kept = per_landing.join(first, on=LANDING_KEY, how="inner")
-    for name in additive:
-        kept = kept.withColumn(name, F.expr(f"`{name}` div copies"))
-    return kept.drop("copies", "landings")
+    wanted, known = F.col("landing_id"), F.lit(False)
+    if archived is not None:
+        first = first.join(archived.select("ingested_at", F.lit(True).alias("archived")), "ingested_at", "left")
+        known = F.col("archived").isNotNull()
+        wanted = F.when(~known, wanted)
+    listed = first.where((F.col("landings") > 1) | known)
+    listed = counted_broadcast(listed.select("ingested_at", F.struct(wanted.alias("id")).alias("wanted")))
+    rows = stamped(landed).join(listed, "ingested_at", "left")
+    return rows.where(F.col("wanted").isNull() | (F.col("wanted.id") == F.col("landing_id"))).drop("wanted", "ingested_at")
+
+
+def per_first_landing(per_landing: DataFrame, landed: DataFrame) -> DataFrame:
+    """Of aggregates grouped by the landing key (and possibly more keys), those of first landings."""
+    return per_landing.join(first_landings(landed).select(*LANDING_KEY), LANDING_KEY)
 
 
 def vectors(judged_landings: DataFrame, *more: str) -> DataFrame:
-    """One row per state vector of every valid landing: ``position``, ``vector`` and the columns named in ``more``.
+    """One row per state vector of every valid landing: its key, ``position``, ``vector`` and the columns named in ``more``.
 
     The verdict is tested inside the generator.  As a filter before it, Spark
     would push it below the parse and parse every payload again for it.
@@ -142,6 +135,7 @@ def snapshot_verdicts(landed: DataFrame) -> DataFrame:
     """One row per stamp: the verdict of its first landing, vector count and widest vector."""
     return judged(first_landing_documents(landed)).select(
         *LANDING_KEY,
+        "source_file",
         "verdict",
         P.n_vectors(F.col("payload"), F.col("doc")).cast("bigint").alias("n_vectors"),
         P.max_width(F.col("doc")).alias("max_width"),

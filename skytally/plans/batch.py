@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from skytally.functions import stamps
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
+from skytally.operators.joins import counted_broadcast
 from skytally.plans import bronze, exports, kpi_table, quarantine
 from skytally.sources import landing
 
@@ -59,14 +60,21 @@ class Layout:
         return self._at("kpis")
 
 
+def as_landed(archived: DataFrame) -> DataFrame:
+    """Archive rows shaped like landings; each name is archived once, so it also serves as the id."""
+    return archived.select(
+        "source_file", "payload", F.col("ingested_at").alias("landed_at"), F.col("source_file").alias("landing_id")
+    )
+
+
 def archived_as_landed(spark: SparkSession, layout: Layout, landed: DataFrame, days: list) -> DataFrame:
     """Archived valid payloads of the stamps present in ``landed``, shaped like landings."""
-    batch_stamps = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
+    batch_stamps = counted_broadcast(S.stamped(landed.select("source_file")).select("ingested_at").distinct())
     archived = bronze.read_archive(spark, layout.archive).where(
         F.col("ingest_date").isin(days) & (F.col("verdict") == "ok")
     )
     mine = archived.join(batch_stamps, "ingested_at", "left_semi")
-    return mine.select("source_file", "payload", F.col("ingested_at").alias("landed_at"))
+    return as_landed(mine)
 
 
 def kpi_rows(landed: DataFrame) -> DataFrame:
@@ -81,8 +89,7 @@ def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
     fetch_days = sorted(set(run_days) | {d + dt.timedelta(days=1) for d in run_days})
     archived = bronze.read_archive(spark, layout.archive).where(F.col("ingest_date").isin(fetch_days))
     chosen = exports.latest_valid_archived(archived).where(F.col("run_date").isin(run_days))
-    as_landed = archived.select("source_file", "payload", F.col("ingested_at").alias("landed_at"))
-    silver = exports.daily_silver(as_landed, chosen)
+    silver = exports.daily_silver(as_landed(archived), chosen)
     silver = silver.checkpoint()
     exports.export_silver(spark, silver, layout.silver)
     exports.export_gold(spark, exports.daily_gold(silver), layout.gold)
@@ -93,6 +100,7 @@ def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time:
 
     Returns the run days of the valid snapshots.
     """
+    landed = S.identified(landed)
     kpi_table.create_kpi_table(spark, layout.kpis)
     quarantine.quarantine_landings(spark, landed, layout.quarantine)
     days = bronze.archive_landings(spark, landed, layout.archive)

@@ -126,7 +126,7 @@ def daily_distinct_aircraft(spark: SparkSession, root: str, lg_k: int = 16) -> D
     aircraft = F.when(K.non_empty("icao24"), F.col("icao24"))
     vectors = S.landing_vectors(landed, ["icao24"])
     per_landing = vectors.groupBy(*S.LANDING_KEY).agg(F.hll_sketch_agg(aircraft, lg_k).alias("sketch"))
-    from_snapshots = S.per_first_landing(per_landing, landed, []).select(
+    from_snapshots = S.per_first_landing(per_landing, landed).select(
         F.col("ingested_at").cast("date").alias("day"), "sketch"
     )
     archive = tables.state_vectors(spark, root).select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from skytally.functions import payload as P
 from skytally.functions import stamps
 from skytally.operators import snapshots as S
-from skytally.operators.joins import bounded_broadcast
 from skytally.plans import storage
 
 
@@ -18,12 +17,9 @@ def new_vectors(landed: DataFrame, archived: DataFrame) -> DataFrame:
     Stamps are compared before payloads are parsed, and only the stamps travel.
     """
     known = archived.select(stamps.ingested_at("source_file").alias("ingested_at")).distinct()
-    landed_stamps = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
-    again = bounded_broadcast(landed_stamps.join(known, "ingested_at", "left_semi"))
-    fresh = S.stamped(landed).join(again, "ingested_at", "left_anti").drop("ingested_at")
     # The time is read before the vectors are listed, or each would carry its whole document along.
-    judged = S.judged(S.first_landing_documents(fresh)).withColumn("snapshot_time", P.envelope_time(F.col("doc")))
-    rows = S.vectors(judged, "snapshot_time")
+    judged = S.judged(S.first_landing_documents(landed, known)).withColumn("snapshot_time", P.envelope_time(F.col("doc")))
+    rows = S.vectors(judged, "source_file", "snapshot_time")
     name = F.concat(F.lit("archive/"), F.substring_index("source_file", "/", -1))
     return rows.select(name.alias("source_file"), "snapshot_time", *S.decoded_fields())
 

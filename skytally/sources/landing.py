@@ -2,7 +2,8 @@
 
 Each landed file is one JSON document.  A file becomes one row with its path
 as ``source_file``, its whole text as ``payload`` and its modification time
-as ``landed_at`` (UTC), the same shape as the ``snapshots`` table.
+as ``landed_at`` (UTC), the same shape as the ``snapshots`` table.  Every row
+has a ``landing_id`` of its own, by which exact repeats are told apart.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ def _shape(raw: DataFrame) -> DataFrame:
         F.convert_timezone(
             None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         ).alias("landed_at"),
+        F.col("_metadata.file_path").alias("landing_id"),
     )
 
 
@@ -45,6 +47,12 @@ def read_landing(spark: SparkSession, path: str, streaming: bool = False,
     return _shape(raw)
 
 
+def with_row_ids(table: DataFrame) -> DataFrame:
+    """Rows read from Parquet files, each with its file and place in it as ``landing_id``."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return table.select("*", place.alias("landing_id"))
+
+
 def read_landed_table(spark: SparkSession, path: str, streaming: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed documents kept as Parquet files of ``source_file, payload, landed_at``."""
@@ -52,5 +60,5 @@ def read_landed_table(spark: SparkSession, path: str, streaming: bool = False,
         reader = spark.readStream.schema(LANDED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
-    return spark.read.schema(LANDED).parquet(path)
+        return with_row_ids(reader.parquet(path))
+    return with_row_ids(spark.read.schema(LANDED).parquet(path))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.sources.landing import with_row_ids
+
 SNAPSHOTS = "snapshots"
 STATE_VECTORS = "state_vectors"
 KPI_HISTORY = "kpi_history"
@@ -20,8 +22,8 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Landed documents: ``source_file``, ``payload``, ``landed_at``."""
-    return load(spark, root, SNAPSHOTS)
+    """Landed documents: ``source_file``, ``payload``, ``landed_at`` and a ``landing_id`` for each row."""
+    return with_row_ids(load(spark, root, SNAPSHOTS))
 
 
 def state_vectors(spark: SparkSession, root: str) -> DataFrame:

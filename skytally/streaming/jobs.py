@@ -44,6 +44,7 @@ def _start(
     def run(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         checkpoint_root(spark)
+        batch_df = S.identified(batch_df)
         batch_df.persist()
         try:
             body(spark, batch_df, batch_id)

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.schemas import LANDED
 
@@ -66,7 +67,7 @@ def landing(source_file: str, payload: str, delay_seconds: int = 3) -> tuple:
 
 
 def landed(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, LANDED)
+    return spark.createDataFrame(rows, LANDED).withColumn("landing_id", F.monotonically_increasing_id())
 
 
 def golden(spark: SparkSession, order: str = "ABC") -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
 from skytally.operators.proximity import EARTH_RADIUS_KM, proximity_groups
-from skytally.plans import batch, kpi_table
+from skytally.plans import batch, bronze, kpi_table
 from skytally.plans import snapshot_jobs
-from skytally.sources import landing
+from skytally.sources import landing, tables
 from skytally.streaming import jobs
 from tests import fixtures as X
 
@@ -57,13 +59,43 @@ def test_snapshot_measures_stay_in_the_jvm(spark, data_dir):
 
 
 def test_first_landings_read_no_payload(spark, data_dir):
-    from skytally.sources import tables
-
     first = S.first_landings(tables.snapshots(spark, os.path.join(data_dir, "sf0.001")))
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert "payload" not in plan
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [snapshot_jobs.silver_rows, snapshot_jobs.country_kpis])
+def test_payloads_are_scanned_and_parsed_once(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*payload", plan)) == 1
+    assert plan.count("from_json(") == 1
+
+
+def test_archiving_shuffles_no_payload(spark, data_dir, work_dir):
+    landed = tables.snapshots(spark, os.path.join(data_dir, "sf0.001"))
+    archive = os.path.join(work_dir, "bronze")
+    bronze.archive_landings(spark, landed, archive)
+    new = bronze.new_rows(landed, bronze.read_archive(spark, archive))
+    assert new.count() == 0
+    explained = new._jdf.queryExecution().explainString(new.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = re.findall(r"\) (?:Broadcast)?Exchange\n(?:Input|Arguments).*", explained)
+    assert exchanges and not any("payload" in e for e in exchanges)
+
+
+def test_documents_of_one_name_and_time_are_not_mixed(spark):
+    # Both documents are made up for the test.
+    first, second = X.vector("a00001", "Germany", 100.0, False), X.vector("a00002", "France", 200.0, False)
+    rows = [X.landing(X.FILE_A, X.document([v])) for v in (first, first, second)]
+    found = K.snapshot_country_kpis(X.landed(spark, rows).coalesce(1)).collect()
+    assert [r.total_flights for r in found] == [1]
+    silver = S.decoded_vectors(X.landed(spark, rows), ["origin_country"]).collect()
+    assert [r.origin_country for r in silver] == [r.origin_country for r in found]
+
+
 def _brute_force_groups(pdf, max_km=10.0, max_alt=300.0):
     import numpy as np
 
