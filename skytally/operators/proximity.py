@@ -8,15 +8,15 @@ components of these links.
 Everything runs as Spark joins and aggregations, so no snapshot, place or
 group is ever gathered into one task:
 
-1. Repeated sightings collapse to distinct positions per snapshot; aircraft
-   reported at the same position are linked to each other through it.
-2. Close pairs come from a grid join.  Positions are placed in cells of the
+1. Repeated sightings collapse to distinct positions per snapshot, and
+   positions to clusters: boxes so small that all positions inside are linked.
+   Around a busy airport links therefore join boxes, not pairs of aircraft.
+2. Linked clusters come from a grid join.  Positions are placed in cells of the
    3-D Earth coordinates (a few link distances wide) and of altitude (a few
    altitude limits tall).  Each position probes only the cells its
    neighbourhood reaches, at most two per axis, and candidate pairs from one
-   cell are kept when the exact distance and altitude tests pass.  Links
-   therefore grow with the number of truly close pairs, not with the number
-   of positions in a snapshot.
+   cell count when the exact distance and altitude tests pass.  However many
+   pairs link two clusters, they are reduced to one link where they are found.
 3. Components come from rounds of minimum-label propagation with pointer
    jumping over the links; each round is checkpointed, so a lost executor
    recomputes one round, not the whole chain.
@@ -70,44 +70,63 @@ def _probe_offsets(value: Column, side: float, reach: float) -> Column:
     )
 
 
-def close_pairs(positions: DataFrame, max_km: float, max_alt: float) -> DataFrame:
-    """Linked position pairs ``(ingested_at, a, b)`` with ``a < b``, from a grid join.
+def _chord(km: float) -> float:
+    """The straight line under a great-circle distance: it bounds every coordinate difference."""
+    return 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
 
-    ``positions`` holds distinct ``(ingested_at, pos)`` rows, ``pos`` being
-    the struct ``(latitude, longitude, baro_altitude)``.
+
+def _coordinates() -> list[Column]:
+    """The place of ``pos`` in km from the Earth's centre, altitude left out."""
+    phi, lam = F.radians("pos.latitude"), F.radians("pos.longitude")
+    return [EARTH_RADIUS_KM * c for c in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+
+
+def cluster(max_km: float, max_alt: float) -> Column:
+    """The box of ``pos``; its diagonal is within ``max_km`` and its height within ``max_alt``."""
+    side, height = (1 - REACH_SLACK) * _chord(max_km) / math.sqrt(3), (1 - REACH_SLACK) * max_alt
+    return F.struct(*[F.floor(c / side) for c in _coordinates()], F.floor(F.col("pos.baro_altitude") / height))
+
+
+def linked_clusters(positions: DataFrame, max_km: float, max_alt: float) -> DataFrame:
+    """Clusters with a close pair between them: ``(ingested_at, a, b)`` with ``a < b``, from a grid join.
+
+    ``positions`` holds distinct ``(ingested_at, pos, cluster)`` rows, ``pos``
+    being the struct ``(latitude, longitude, baro_altitude)``.
     """
-    # A great-circle distance d spans a straight chord of 2R sin(d / 2R) <= d,
-    # which bounds every coordinate difference of a linked pair.
-    chord = 2 * EARTH_RADIUS_KM * math.sin(max_km / (2 * EARTH_RADIUS_KM))
+    chord = _chord(max_km)
     reach, alt_reach = chord * (1 + REACH_SLACK), max_alt * (1 + REACH_SLACK)
     side, height = CELL_REACHES * chord, CELL_REACHES * max_alt
-    phi, lam = F.radians("pos.latitude"), F.radians("pos.longitude")
+    x, y, z = _coordinates()
     axes = {
-        "cx": (EARTH_RADIUS_KM * F.cos(phi) * F.cos(lam), side, reach),
-        "cy": (EARTH_RADIUS_KM * F.cos(phi) * F.sin(lam), side, reach),
-        "cz": (EARTH_RADIUS_KM * F.sin(phi), side, reach),
+        "cx": (x, side, reach),
+        "cy": (y, side, reach),
+        "cz": (z, side, reach),
         "ca": (F.col("pos.baro_altitude"), height, alt_reach),
     }
     placed = positions.select(
         "ingested_at",
         "pos",
+        "cluster",
         *[F.floor(v / s).alias(n) for n, (v, s, _) in axes.items()],
         *[_probe_offsets(v, s, r).alias(f"{n}_off") for n, (v, s, r) in axes.items()],
     )
-    homes = placed.select("ingested_at", F.col("pos").alias("b"), *axes)
-    probes = placed.select("ingested_at", F.col("pos").alias("a"), *axes, *[f"{n}_off" for n in axes])
+    homes = placed.select("ingested_at", F.col("pos").alias("b"), F.col("cluster").alias("cluster_b"), *axes)
+    probes = placed.select(
+        "ingested_at", F.col("pos").alias("a"), F.col("cluster").alias("cluster_a"), *axes, *[f"{n}_off" for n in axes]
+    )
     for n in axes:
         rest = [c for c in probes.columns if c != f"{n}_off"]
         probes = probes.select(*rest, F.explode(f"{n}_off").alias("step"))
         probes = probes.withColumn(n, F.col(n) + F.col("step")).drop("step")
-    pairs = probes.join(homes, ["ingested_at", *axes]).where(F.col("a") < F.col("b"))
+    pairs = probes.join(homes, ["ingested_at", *axes]).where(F.col("cluster_a") < F.col("cluster_b"))
     linked = (
         F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= max_alt
     ) & (
         haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
         <= max_km
     )
-    return pairs.where(linked).select("ingested_at", "a", "b")
+    links = pairs.where(linked)
+    return links.select("ingested_at", F.col("cluster_a").alias("a"), F.col("cluster_b").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -175,12 +194,13 @@ def proximity_groups(state_vectors: DataFrame, max_km: float = 10.0, max_alt: fl
         .where(F.col("ingested_at").isNotNull())
         .where(_finite("pos.latitude") & _finite("pos.longitude") & _finite("pos.baro_altitude"))
         .distinct()
+        .withColumn("cluster", cluster(max_km, max_alt))
     )
-    positions = sightings.select("ingested_at", "pos").distinct()
-    labels = components(close_pairs(positions, max_km, max_alt))
+    positions = sightings.select("ingested_at", "pos", "cluster").distinct()
+    labels = components(linked_clusters(positions, max_km, max_alt))
     labelled = sightings.join(
-        labels.select("ingested_at", F.col("node").alias("pos"), "label"), ["ingested_at", "pos"], "left"
-    ).select("ingested_at", F.coalesce("label", "pos").alias("label"), "icao24")
+        labels.select("ingested_at", F.col("node").alias("cluster"), "label"), ["ingested_at", "cluster"], "left"
+    ).select("ingested_at", F.coalesce("label", "cluster").alias("label"), "icao24")
     groups = labelled.groupBy("ingested_at", "label").agg(F.array_sort(F.collect_set("icao24")).alias("members"))
     return groups.where(F.size("members") >= 2).select(
         "ingested_at",
