@@ -42,11 +42,6 @@ def ingested_at(source_file: Column | str) -> Column:
     return F.when((s != "") & (part(13, 2) < 60), stamp)
 
 
-def is_stamped(source_file: Column | str) -> Column:
-    """True when the file name carries a valid fetch stamp."""
-    return ingested_at(source_file).isNotNull()
-
-
 def window_start(ts: Column | str, minutes: int = 30, lag: int = 1) -> Column:
     """Start of the reporting window of a fetch time.
 

@@ -27,6 +27,7 @@ from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
 from skytally.operators.joins import counted_broadcast
 from skytally.plans import bronze, exports, kpi_table, quarantine
+from skytally.plans.workspace import checkpoint_root
 from skytally.sources import landing
 
 
@@ -89,7 +90,10 @@ def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
     fetch_days = sorted(set(run_days) | {d + dt.timedelta(days=1) for d in run_days})
     archived = bronze.read_archive(spark, layout.archive).where(F.col("ingest_date").isin(fetch_days))
     chosen = exports.latest_valid_archived(archived).where(F.col("run_date").isin(run_days))
-    silver = exports.daily_silver(as_landed(archived), chosen)
+    # One stamp per run day; named in the filter, they let the scan skip other payloads.
+    chosen_stamps = [r.ingested_at for r in chosen.select("ingested_at").collect()]
+    used = archived.where(F.col("ingested_at").isin(chosen_stamps))
+    silver = exports.daily_silver(as_landed(used), chosen)
     silver = silver.checkpoint()
     exports.export_silver(spark, silver, layout.silver)
     exports.export_gold(spark, exports.daily_gold(silver), layout.gold)
@@ -100,6 +104,7 @@ def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time:
 
     Returns the run days of the valid snapshots.
     """
+    checkpoint_root(spark)
     landed = S.identified(landed)
     kpi_table.create_kpi_table(spark, layout.kpis)
     quarantine.quarantine_landings(spark, landed, layout.quarantine)

@@ -71,7 +71,7 @@ def kpi_backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
     layout = _seeded_layout(spark, root, "kpi-backfill")
     rows = K.latest_per_window(
         K.archive_country_kpis(tables.state_vectors(spark, root)), keep_overlong=True
-    )
+    ).checkpoint()
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     kpi_table.upsert_kpis(spark, fits, layout.kpis)

@@ -317,7 +317,7 @@ def start_window_totals(
     kpis_path, totals_path = _totals_paths(layout)
 
     def body(spark: SparkSession, df: DataFrame, _: int) -> None:
-        fresh = K.latest_per_window(_snapshot_kpis_of_batch(spark, df, layout), keep_overlong=True)
+        fresh = K.latest_per_window(_snapshot_kpis_of_batch(spark, df, layout), keep_overlong=True).checkpoint()
         days = kpi_table.upsert_kpis(spark, fresh, kpis_path)
         if not days:
             return
