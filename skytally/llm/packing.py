@@ -17,7 +17,6 @@ from skytally.llm.staging import record_batch, small_slices, stored
 END_OF_DOCUMENT = 0
 _VOCABULARY = 1 << 16
 _SHARD_PIECES = 4_096
-_QUERY_TERMS = 24
 
 _PIECES_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
@@ -83,11 +82,8 @@ class LexicalIndex:
         self.starts = np.searchsorted(terms[order], np.arange(_VOCABULARY + 1))
 
     def scores(self, piece: int) -> np.ndarray:
-        """BM25 of every piece for the rarest terms of one of them."""
-        terms = self.terms[piece]
-        if len(terms) > _QUERY_TERMS:
-            terms = terms[np.argpartition(-self.rarity[terms], _QUERY_TERMS)[:_QUERY_TERMS]]
-        slices = [slice(self.starts[t], self.starts[t + 1]) for t in terms.tolist()]
+        """BM25 of every piece for all terms of one of them."""
+        slices = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[piece].tolist()]
         return np.bincount(np.concatenate([self.owners[s] for s in slices]), np.concatenate([self.weights[s] for s in slices]), self.n)
 
 

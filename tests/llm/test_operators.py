@@ -244,3 +244,26 @@ def test_packing_keeps_every_token(spark, texts):
         assert all(r.ids_crc32 == packing._checksum(ids[r.start : r.start + r.length]) and r.doc_tokens == len(ids) for r in own)
         assert sum(r.length for r in own) == len(ids)
     assert packing.pack_documents(documents(spark, []).limit(0), path).count() == 0
+
+
+def single_token_words(path, n):
+    """Words that are one token each when a space precedes them."""
+    tokens = packing.load_encoding(path).token_byte_values()
+    return [t[1:].decode() for t in tokens if t[:1] == b" " and t[1:].isalpha() and t[1:].islower() and len(t) > 4][:n]
+
+
+def companions(rows):
+    """The documents in each sequence."""
+    found = {}
+    for row in rows:
+        found.setdefault(row.sequence_id, set()).add(row.doc_id)
+    return list(found.values())
+
+
+def test_packing_scores_all_terms(spark):
+    """The first text shares 40 of its 100 words with the second, but none of its 60 rarest."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = single_token_words(path, 700)
+    texts = [words[:100], words[60:100], *(words[i : i + 60] for i in range(100, 700, 60))]
+    rows = packing.pack_documents(documents(spark, [" " + " ".join(t) for t in texts]), path, window=142).collect()
+    assert {0, 1} in companions(rows)
