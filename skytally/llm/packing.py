@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.byte_pairs import load_encoding
+from skytally.llm.lexical_index import VOCABULARY, LexicalIndex
 from skytally.llm.staging import record_batch, small_slices, stored
 
 #: Follows every document's tokens.
 END_OF_DOCUMENT = 0
-_VOCABULARY = 1 << 16
-_SHARD_PIECES = 4_096
+#: Neighbours listed for all seeds of a search, and for one seed for each piece that its window is likely to take.
+_LISTED, _PATIENCE = 1 << 19, 8
 
 _PIECES_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
 )
 _PACKED_ARROW = pa.schema([*list(_PIECES_ARROW)[:5], ("sequence_id", pa.int64()), ("offset", pa.int64())])
+_PLACED_ARROW = pa.schema([(name, pa.int64()) for name in ("piece", "skipped", "taken", "sequence_id", "offset")])
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 _PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -52,7 +56,7 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
     schema = pa.schema([("token", pa.int32()), ("pieces", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_VOCABULARY, np.int64)
+        total = np.zeros(VOCABULARY, np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
                 total[np.unique(np.frombuffer(ids, np.uint16))] += 1
@@ -61,78 +65,59 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
 
     rows = pieces.where("ids is not null").select("ids").mapInArrow(count, "token int, pieces long")
     table = rows.groupBy("token").agg(F.sum("pieces").alias("pieces")).toArrow()
-    total = np.zeros(_VOCABULARY, np.int64)
+    total = np.zeros(VOCABULARY, np.int64)
     total[table["token"].to_numpy()] = table["pieces"].to_numpy()
     return total
 
 
-class LexicalIndex:
-    """A BM25 inverted index over token pieces."""
+def fill_windows(index: LexicalIndex, window: int) -> Iterator[list[tuple[int, int, int, int, int]]]:
+    """Rows of (piece, start, length, seed, offset) for full sequences; only the very last may be shorter.
 
-    def __init__(self, pieces: list[np.ndarray], rarity: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
-        self.rarity, self.n = rarity, len(pieces)
-        unique = [np.unique(piece, return_counts=True) for piece in pieces]
-        self.terms = [terms for terms, _ in unique]
-        terms, counts = np.concatenate(self.terms), np.concatenate([c for _, c in unique])
-        owners = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t in self.terms])
-        lengths = np.array([len(p) for p in pieces])[owners]
-        weights = rarity[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths / mean_length))
-        order = np.argsort(terms, kind="stable")
-        self.owners, self.weights = owners[order], weights[order].astype(np.float32)
-        self.starts = np.searchsorted(terms[order], np.arange(_VOCABULARY + 1))
-
-    def scores(self, piece: int) -> np.ndarray:
-        """BM25 of every piece for all terms of one of them."""
-        slices = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[piece].tolist()]
-        return np.bincount(np.concatenate([self.owners[s] for s in slices]), np.concatenate([self.weights[s] for s in slices]), self.n)
+    The longest unused pieces are the seeds.  Each takes the best-scoring unused
+    neighbours of the whole index until its window is full; the last is cut, and
+    its rest stays unused.  Many seeds search at once.  One whose neighbours went
+    to earlier seeds waits and searches again, further down its ranking.
+    """
+    left, patience = index.lengths.astype(np.int64), _PATIENCE
+    while len(unused := np.flatnonzero(left)):
+        most = min(len(unused), int(patience * np.ceil(window / left[unused].mean())))
+        together = max(1, min(_LISTED // most, max(1_024, len(unused) // 4)))
+        seeds = unused[np.argsort(-left[unused], kind="stable")[:together]]
+        ranked = index.neighbours(seeds, left > 0, most)
+        rows, waiting = [], 0
+        for seed in seeds.tolist():
+            if not left[seed]:
+                continue
+            sequence, offset = [(seed, int(left[seed]))], int(left[seed])
+            for piece in ranked[seed].tolist():
+                if offset == window:
+                    break
+                if piece != seed and left[piece]:
+                    sequence.append((piece, min(window - offset, int(left[piece]))))
+                    offset += sequence[-1][1]
+            if offset < window and most < len(unused):
+                waiting += 1
+                continue
+            offset = 0
+            for piece, length in sequence:
+                rows.append((int(index.pieces[piece]), int(index.lengths[piece] - left[piece]), length, int(index.pieces[seed]), offset))
+                left[piece] -= length
+                offset += length
+        patience = 4 * patience if 2 * waiting > len(seeds) or not rows else _PATIENCE
+        yield rows
 
 
-def fill_windows(pieces: list[np.ndarray], index: LexicalIndex, window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences of (piece, start, length), full but for the last one.
-
-    The longest unused piece is the seed.  Its best-scoring unused neighbours
-    follow until the window is full; the last is cut, and its rest stays unused.
-    Where no neighbour is left, the longest unused piece follows.
-    """
-    taken = np.zeros(len(pieces), np.int64)
-    lengths = np.array([len(p) for p in pieces])
-    unused = np.ones(len(pieces), bool)
-    waiting = np.argsort(lengths, kind="stable").tolist()  # the longest last
-
-    def next_unused() -> int | None:
-        while waiting:
-            if unused[piece := waiting.pop()]:
-                return piece
-        return None
-
-    while (seed := next_unused()) is not None:
-        sequence, room, piece, ranked = [], window, seed, None
-        while piece is not None:
-            length = int(min(room, lengths[piece] - taken[piece]))
-            sequence.append((piece, int(taken[piece]), length))
-            taken[piece] += length
-            room -= length
-            unused[piece] = taken[piece] < lengths[piece]
-            if not room:
-                if unused[piece]:
-                    waiting.append(piece)
-                break
-            if ranked is None:
-                ranked = _best_unused(index.scores(seed), unused)
-            piece = next((i for i in ranked if unused[i]), None)
-            if piece is None:
-                piece = next_unused()
-        yield sequence
-
-
-def _best_unused(scores: np.ndarray, unused: np.ndarray, group: int = 64) -> Iterator[int]:
-    """Unused pieces with a score, best first; sorted a group at a time, as a window takes few."""
-    scores = np.where(unused, scores, 0)
-    best = np.argpartition(-scores, min(group, len(scores) - 1))[:group]
-    yield from (i for i in best[np.argsort(-scores[best], kind="stable")].tolist() if scores[i] > 0)
-    scores[best] = 0
-    rest = np.flatnonzero(scores)
-    yield from rest[np.argsort(-scores[rest], kind="stable")].tolist()
+def _placed(spark: SparkSession, index: LexicalIndex, window: int) -> DataFrame:
+    """The rows of ``fill_windows`` as a table, written a million at a time."""
+    tables, rows = [], []
+    store = lambda: tables.append(stored(spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5, schema=_PLACED_ARROW)), "sequences"))
+    for more in fill_windows(index, window):
+        rows += more
+        if len(rows) >= 1_000_000:
+            store()
+            rows.clear()
+    store()
+    return reduce(DataFrame.union, tables)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataFrame:
@@ -144,41 +129,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataF
     packed as documents of their own; other columns are ignored.
 
     Whole windows of long documents are sequences by themselves.  The remainders
-    are dealt into shards of about 4,096 by a hash, each with a BM25 index whose
-    term statistics cover the whole corpus (see ``fill_windows``).  Only each
-    shard's last sequence may be shorter than the window.
+    follow their neighbours by BM25, which are sought among all remainders with
+    all terms (see ``fill_windows``), so the work grows with the square of their
+    number.  The driver holds about 30 bytes for each.  Only one sequence may be
+    shorter than the window.
     """
-    pieces = stored(_tokenised(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), tokenizer, window), "token-pieces")
-    n_pieces, n_tokens = pieces.where("ids is not null").agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tokenised = _tokenised(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), tokenizer, window)
+    pieces = stored(tokenised.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    remainders = pieces.where("ids is not null")
+    n_pieces, n_tokens = remainders.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     frequency = _document_frequencies(pieces)
     rarity = np.log1p((n_pieces - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
-    mean_length = max(1.0, n_tokens / max(1, n_pieces))
-
-    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
-        columns = {name: table[name].to_pylist() for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
-        out = []
-        number = shard << 32
-        short = []
-        for row, ids in enumerate(table["ids"].to_pylist()):
-            if ids is None:
-                out.append((*(c[row] for c in columns.values()), number, 0))
-                number += 1
-            else:
-                short.append((row, np.frombuffer(ids, np.uint16)))
-        tails = [ids for _, ids in short]
-        for sequence in fill_windows(tails, LexicalIndex(tails, shared.value, mean_length), window) if tails else ():
-            offset = 0
-            for piece, start, length in sequence:
-                row = short[piece][0]
-                checksum = columns["ids_crc32"][row] if length == len(tails[piece]) else _checksum(tails[piece][start : start + length])
-                out.append((columns["doc_id"][row], columns["start"][row] + start, length, checksum, columns["doc_tokens"][row], number, offset))
-                offset += length
-            number += 1
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), _PACKED_ARROW, strict=True)], schema=_PACKED_ARROW)
+    index = LexicalIndex(remainders.select("piece", "ids"), n_pieces, rarity, max(1.0, n_tokens / max(1, n_pieces)))
+    placed = _placed(docs.sparkSession, index, window)
 
-    shards = max(1, round(n_pieces / _SHARD_PIECES))
-    shard = F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(shards)).alias("shard")
-    return pieces.select(shard, "*").groupBy("shard").applyInArrow(pack, _PACKED)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, "ids"):
+            parts = zip(*(batch.column(name).to_pylist() for name in ("ids", "skipped", "taken")), strict=True)
+            checksums = [_checksum(np.frombuffer(ids, np.uint16)[skipped : skipped + taken]) for ids, skipped, taken in parts]
+            starts = pc.add(batch.column("start"), batch.column("skipped"))
+            columns = [batch.column(name) for name in ("doc_id", "taken", "doc_tokens", "sequence_id", "offset")]
+            yield record_batch(_PACKED_ARROW, [columns[0], starts, columns[1], checksums, *columns[2:]])
+
+    whole = pieces.where("ids is null").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return whole.union(remainders.join(placed, "piece").mapInArrow(cut, _PACKED))

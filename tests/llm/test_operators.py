@@ -267,3 +267,12 @@ def test_packing_scores_all_terms(spark):
     texts = [words[:100], words[60:100], *(words[i : i + 60] for i in range(100, 700, 60))]
     rows = packing.pack_documents(documents(spark, [" " + " ".join(t) for t in texts]), path, window=142).collect()
     assert {0, 1} in companions(rows)
+
+
+def test_packing_searches_the_whole_corpus(spark):
+    """Each of 3,500 texts occurs twice, and a window has room for two."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words, rng = single_token_words(path, 2_000), np.random.default_rng(4)
+    texts = [" " + " ".join(words[i] for i in rng.choice(len(words), 8, replace=False)) for _ in range(3_500)]
+    found = companions(packing.pack_documents(documents(spark, texts + texts), path, window=18).collect())
+    assert sorted(map(sorted, found)) == [[i, i + 3_500] for i in range(3_500)]
