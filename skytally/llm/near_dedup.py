@@ -16,6 +16,8 @@ from skytally.llm.super_min_hash import SLOTS, signatures
 
 #: Slots of a band. Texts of similarity 0.75 miss all 32 bands once in 200,000 times.
 _BAND_SLOTS = 4
+#: Standard deviations that a linked pair's signatures may fall short by. Texts of similarity 0.75 do so once in two million times.
+_SLACK = 5
 _TILE = 1_000
 _TEXT_SLICE, _SETS_SLICE = 1 << 20, 4 << 20
 
@@ -163,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     that share a band are candidates.  Every candidate is first compared with the
     best-connected text of its bucket.  Then only texts of different groups in
     one bucket are left to compare, in tiles of bounded size, where the signatures
-    leave a link possible (within three standard deviations).  Full sets confirm
+    leave a link possible (within five standard deviations).  Full sets confirm
     each link, and union-find joins them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -182,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     signed_candidates = stored(first.join(candidates, "doc_id", "left_semi"), "signatures")
 
     share = percent / 100
-    least = int(SLOTS * share - 3 * np.sqrt(SLOTS * share * (1 - share)))
+    least = int(SLOTS * share - _SLACK * np.sqrt(SLOTS * share * (1 - share)))
     centres = places.join(candidates, "doc_id").groupBy("band", "key").agg(F.max(F.struct("mates", (-F.col("doc_id")).alias("id"))).alias("centre"))
     stars = places.join(centres, ["band", "key"]).select("doc_id", (-F.col("centre.id")).alias("centre")).where("doc_id <> centre")
     pairs = stars.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()

@@ -83,6 +83,15 @@ def test_near_duplicate_groups(spark, texts):
     assert near_dedup.near_duplicate_groups(documents(spark, []).limit(0)).count() == 0
 
 
+def test_near_groups_with_unlike_signatures(spark):
+    """Two texts share 300 of 400 shingles, but by chance only 80 of 128 signature slots."""
+    words = [f"w{x:x}" for x in np.random.default_rng(276).integers(0, 1 << 30, 404)]
+    pair = [" ".join(words[:354]), " ".join(words[:304] + words[354:])]
+    one, two = near_dedup.signatures(near_dedup.shingle_sets([text.encode() for text in pair]))
+    assert np.count_nonzero(one == two) == 80
+    assert [row.component_id for row in near_dedup.near_duplicate_groups(documents(spark, pair)).collect()] == [0, 0]
+
+
 def test_repeated_spans(spark, texts):
     seen, expected = set(), {}
     for i, text in enumerate(t.encode() if t else b"" for t in texts):
