@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import exact_dedup, language, main_text, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
+from skytally.llm import exact_dedup, language, main_text, merge_codec, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
 from skytally.plans.workspace import new_run_folder
 from skytally.sources.tables import load
 
@@ -73,6 +73,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(load(spark, root, "documents"), tokenizer_path())
 
 
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens and the text they decode to, as digests."""
+    ranks = merge_codec.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    decoded = merge_codec.decode_ids(merge_codec.encode_texts(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_dedup.near_duplicate_groups(load(spark, root, "documents"))
