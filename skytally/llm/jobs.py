@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import exact_dedup, language, main_text, merge_codec, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
+from skytally.llm import exact_dedup, importance, language, main_text, merge_codec, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
 from skytally.plans.workspace import new_run_folder
 from skytally.sources.tables import load
 
@@ -86,6 +86,12 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, with the ranks of the twentieth that is drawn."""
+    drawn = importance.resample(load(spark, root, "documents"), load(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_dedup.near_duplicate_groups(load(spark, root, "documents"))
