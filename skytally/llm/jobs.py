@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import exact_dedup, importance, language, main_text, merge_codec, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
+from skytally.llm import exact_dedup, importance, language, main_text, merge_codec, mixing, near_dedup, packing, prefix_trie, repeated_spans, toxicity, vector_forest, warc
 from skytally.plans.workspace import new_run_folder
 from skytally.sources.tables import load
 
@@ -92,6 +92,13 @@ def benchmark_likeness(spark: SparkSession, root: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations, each begun with up to five turns of the first of its hundred."""
+    source = F.col("conv_id") - F.pmod("conv_id", F.lit(100))
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    return prefix_trie.conversation_trie(load(spark, root, "conversations"), source, taken).drop("ref")
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_dedup.near_duplicate_groups(load(spark, root, "documents"))
