@@ -140,17 +140,17 @@ def _all_alike(paths: DataFrame, turns: DataFrame) -> bool:
     Turns that several conversations took from one place are the same; of the
     others, the stored texts are compared.
     """
-    node = paths.groupBy(*_NODE).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("ref", "parent_high", "parent_low") for f in (F.min, F.max)))
+    node = paths.groupBy(*_NODE).agg(F.count("*").alias("n_convs"), *(f(c).alias(f"{f.__name__}_{c}") for c in ("ref", "parent_high", "parent_low") for f in (F.min, F.max)))
     if not node.where("min_parent_high <> max_parent_high OR min_parent_low <> max_parent_low").isEmpty():
         return False
-    compared = paths.join(node.where("min_ref < max_ref").select(*_NODE), _NODE, "left_semi").select(*_NODE, "ref").distinct()
+    compared = _with_nodes(paths.select(*_NODE, "ref"), node.where("min_ref < max_ref").select(*_NODE, "n_convs")).select(*_NODE, "ref").distinct()
     texts = compared.join(turns.select("ref", "role", "text"), "ref")
     same = texts.groupBy(*_NODE).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("role", "text") for f in (F.min, F.max)))
     return same.where("min_role <> max_role OR min_text <> max_text").isEmpty()
 
 
-def _with_owner(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each row of ``paths`` with its node's columns; crowded nodes are found by a broadcast, so their rows stay apart."""
+def _with_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``paths`` at ``nodes``, with these columns; crowded nodes are found by a broadcast, so their rows stay apart."""
     crowded = nodes.where(F.col("n_convs") * _CROWDED >= paths.count())
     few = F.broadcast(crowded.select(*_NODE))
     return paths.join(F.broadcast(crowded), _NODE).unionByName(paths.join(few, _NODE, "left_anti").join(nodes.join(few, _NODE, "left_anti"), _NODE))
@@ -230,7 +230,7 @@ def _nodes(paths: DataFrame) -> DataFrame:
     parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("high").alias("parent_high"), F.col("low").alias("parent_low"), F.col("owner").alias("parent_conv_id"), F.col("n_children").alias("siblings"))
 
     # A node counts once in each subtree above it: through its owner, which passes all these nodes.
-    placed = _with_owner(paths.select("conv_id", *_NODE), nodes.select(*_NODE, "owner", "n_convs", "n_chars", "n_children"))
+    placed = _with_nodes(paths.select("conv_id", *_NODE), nodes.select(*_NODE, "owner", "n_convs", "n_chars", "n_children"))
     owned = F.col("owner") == F.col("conv_id")
     counted = placed.select(
         "conv_id", *_NODE,
