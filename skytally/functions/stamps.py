@@ -8,6 +8,8 @@ session time zone never changes a result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,14 @@ def window_start(ts: Column | str, minutes: int = 30, lag: int = 1) -> Column:
     return F.timestamp_add("MINUTE", floored, midnight)
 
 
+def named_or_derived(named: dt.datetime | None, ts: Column | str, minutes: int = 30, lag: int = 1) -> Column:
+    """The window that a run's caller named (UTC), or else the one that the fetch time reports on.
+
+    A late or manual run can so be filed under the interval it belongs to.
+    """
+    return window_start(ts, minutes, lag) if named is None else F.lit(named).cast("timestamp_ntz")
+
+
 def run_date(window: Column | str) -> Column:
     """The run day of a window: the date of its start."""
     return _col(window).cast("date")

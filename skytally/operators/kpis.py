@@ -15,6 +15,8 @@ share of all vectors is combined on the map side before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +59,13 @@ def finish_measures(partial: DataFrame) -> DataFrame:
     return partial.withColumn("avg_velocity", avg).drop("speed_sum", "speed_n")
 
 
-def snapshot_country_kpis(landed: DataFrame, airborne_only: bool = False) -> DataFrame:
+def snapshot_country_kpis(landed: DataFrame, airborne_only: bool = False, strict: bool = False) -> DataFrame:
     """Measures per valid snapshot and country, from landed documents.
 
-    Each stamp counts once, through its first landing.
+    Each stamp counts once, through its first landing.  A document that isn't
+    valid is passed over, or stops the job if ``strict``.
     """
-    vectors = S.landing_vectors(landed, MEASURE_FIELDS)
+    vectors = S.landing_vectors(landed, MEASURE_FIELDS, strict)
     partial = partial_country_measures(vectors, S.LANDING_KEY, airborne_only)
     kept = S.per_first_landing(partial, landed)
     return finish_measures(kept).select(
@@ -88,17 +91,19 @@ def fits_kpi_table(country: Column | str = "origin_country") -> Column:
 
 
 def latest_per_window(
-    country_kpis: DataFrame, minutes: int = 30, lag: int = 1, keep_overlong: bool = False
+    country_kpis: DataFrame, minutes: int = 30, lag: int = 1, keep_overlong: bool = False,
+    window_start: dt.datetime | None = None,
 ) -> DataFrame:
     """KPI rows keyed by (window_start, origin_country); the latest snapshot wins.
 
     A country missing from a rerun keeps the row of the earlier snapshot.
     Countries too long for the KPI table are left out unless ``keep_overlong``.
-    ``ingested_at`` names the winning snapshot.
+    ``ingested_at`` names the winning snapshot.  All rows belong to the window
+    ``window_start`` if the caller names one, else to that of their fetch time.
     """
     rows = country_kpis if keep_overlong else country_kpis.where(fits_kpi_table())
     labelled = rows.withColumn(
-        "window_start", stamps.window_start("ingested_at", minutes, lag)
+        "window_start", stamps.named_or_derived(window_start, "ingested_at", minutes, lag)
     )
     latest = labelled.groupBy("window_start", "origin_country").agg(
         F.max_by(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import payload as P
 from skytally.functions import stamps
-from skytally.operators.joins import counted_broadcast
+from skytally.operators.landing_marks import with_mark
 from skytally.plans.workspace import checkpoint_root
 from skytally.schemas import VECTOR_FIELDS, VECTOR_POSITION
 
@@ -83,22 +83,23 @@ def judged(landed: DataFrame, element_type: str = "variant") -> DataFrame:
 def first_landing_documents(landed: DataFrame, archived: DataFrame | None = None) -> DataFrame:
     """The landed rows of each stamp's first landing, one row per stamp, payload unparsed.
 
-    Stamps that ``archived`` (rows with ``ingested_at``) holds are left out.
-    Selecting before parsing means every kept document is parsed once and
-    later landings are never parsed.  Only stamps that landed more than once
-    or are archived need a look-up; those few keys (counted before use) are
-    broadcast, so payloads are read in one scan and matched where they are read.
+    Of the stamps that ``archived`` holds (rows with ``ingested_at, landed_at, source_file``),
+    only landings earlier than the archived one are kept; without a
+    ``landed_at``, none is.  Selecting before parsing means every kept document is parsed
+    once and later landings are never parsed.  The choice reads names and
+    times only, and payloads stay where they are read (see ``landing_marks``).
     """
     first = first_landings(landed)
-    wanted, known = F.col("landing_id"), F.lit(False)
+    wanted, late = F.col("landing_id"), F.lit(False)
     if archived is not None:
-        first = first.join(archived.select("ingested_at", F.lit(True).alias("archived")), "ingested_at", "left")
-        known = F.col("archived").isNotNull()
-        wanted = F.when(~known, wanted)
-    listed = first.where((F.col("landings") > 1) | known)
-    listed = counted_broadcast(listed.select("ingested_at", F.struct(wanted.alias("id")).alias("wanted")))
-    rows = stamped(landed).join(listed, "ingested_at", "left")
-    return rows.where(F.col("wanted").isNull() | (F.col("wanted.id") == F.col("landing_id"))).drop("wanted", "ingested_at")
+        known = archived.groupBy("ingested_at").agg(F.min(F.struct("landed_at", "source_file")).alias("known"))
+        first = first.join(known, "ingested_at", "left")
+        late = F.col("known").isNotNull() & (F.col("known") <= F.struct("landed_at", "source_file"))
+        wanted = F.when(~late, wanted)
+    unsure = first.where((F.col("landings") > 1) | late).select("ingested_at", wanted.alias("wanted"))
+    others = stamped(landed.select("source_file", "landing_id")).join(unsure, "ingested_at")
+    marked = with_mark(landed, others.where(~F.col("landing_id").eqNullSafe(F.col("wanted"))), "_other")
+    return stamped(marked).where(~F.col("_other")).drop("_other", "ingested_at")
 
 
 def per_first_landing(per_landing: DataFrame, landed: DataFrame) -> DataFrame:
@@ -106,13 +107,20 @@ def per_first_landing(per_landing: DataFrame, landed: DataFrame) -> DataFrame:
     return per_landing.join(first_landings(landed).select(*LANDING_KEY), LANDING_KEY)
 
 
-def vectors(judged_landings: DataFrame, *more: str) -> DataFrame:
+def rejected(source_file: Column, verdict: Column) -> Column:
+    """An error naming a document that isn't usable and why; it stops the job that evaluates it."""
+    return F.raise_error(F.concat(source_file, F.lit(": "), verdict))
+
+
+def vectors(judged_landings: DataFrame, *more: str, strict: bool = False) -> DataFrame:
     """One row per state vector of every valid landing: its key, ``position``, ``vector`` and the columns named in ``more``.
 
-    The verdict is tested inside the generator.  As a filter before it, Spark
+    Landings that are not valid give no rows, or stop the job if ``strict``.  The verdict is tested inside the generator.  As a filter before it, Spark
     would push it below the parse and parse every payload again for it.
     """
     states = F.when(F.col("verdict") == P.VERDICT_OK, F.col("doc.states"))
+    if strict:
+        states = states.otherwise(rejected(F.col("source_file"), F.col("verdict")))
     exploded = judged_landings.select(*LANDING_KEY, *more, F.posexplode_outer(states).alias("position", "vector"))
     return exploded.where(F.col("position").isNotNull())
 
@@ -154,9 +162,9 @@ def text_vectors(landed: DataFrame) -> DataFrame:
     return rows.select("ingested_at", "position", "vector")
 
 
-def landing_vectors(landed: DataFrame, names: list[str]) -> DataFrame:
+def landing_vectors(landed: DataFrame, names: list[str], strict: bool = False) -> DataFrame:
     """Typed vectors of every valid landing, repeats included, with the landing key.
 
     Feed this to a per-landing aggregation followed by ``per_first_landing``.
     """
-    return vectors(judged(landed)).select(*LANDING_KEY, "position", *decoded_fields(names))
+    return vectors(judged(landed), strict=strict).select(*LANDING_KEY, "position", *decoded_fields(names))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from skytally.functions import stamps
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
-from skytally.operators.joins import counted_broadcast
 from skytally.plans import bronze, exports, kpi_table, quarantine
 from skytally.plans.workspace import checkpoint_root
 from skytally.sources import landing
@@ -68,38 +67,45 @@ def as_landed(archived: DataFrame) -> DataFrame:
     )
 
 
-def archived_as_landed(spark: SparkSession, layout: Layout, landed: DataFrame, days: list) -> DataFrame:
-    """Archived valid payloads of the stamps present in ``landed``, shaped like landings."""
-    batch_stamps = counted_broadcast(S.stamped(landed.select("source_file")).select("ingested_at").distinct())
-    archived = bronze.read_archive(spark, layout.archive).where(
-        F.col("ingest_date").isin(days) & (F.col("verdict") == "ok")
-    )
-    mine = archived.join(batch_stamps, "ingested_at", "left_semi")
-    return as_landed(mine)
+def archived_as_landed(spark: SparkSession, layout: Layout, landed: DataFrame, days: list, strict: bool = False) -> DataFrame:
+    """Archived payloads of the stamps present in ``landed``, shaped like landings: the valid ones, or all if ``strict``."""
+    mine = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
+    archived = bronze.read_archive(spark, layout.archive, days, mine)
+    return as_landed(archived if strict else archived.where(F.col("verdict") == "ok"))
 
 
-def kpi_rows(landed: DataFrame) -> DataFrame:
+def kpi_rows(landed: DataFrame, window_start: dt.datetime | None = None, strict: bool = False) -> DataFrame:
     """Latest KPI row per window and country of the given landings, with ``ingested_at``."""
-    return K.latest_per_window(K.snapshot_country_kpis(landed), keep_overlong=True)
+    return K.latest_per_window(K.snapshot_country_kpis(landed, strict=strict), keep_overlong=True, window_start=window_start)
 
 
-def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
-    """Rewrite the silver and gold files of ``run_days`` from the archive."""
-    if not run_days:
-        return
-    fetch_days = sorted(set(run_days) | {d + dt.timedelta(days=1) for d in run_days})
-    archived = bronze.read_archive(spark, layout.archive).where(F.col("ingest_date").isin(fetch_days))
-    chosen = exports.latest_valid_archived(archived).where(F.col("run_date").isin(run_days))
+def _export(spark: SparkSession, layout: Layout, archived: DataFrame, chosen: DataFrame) -> None:
+    """Write the silver and gold files of the run days in ``chosen`` from its archived snapshots."""
     # One stamp per run day; named in the filter, they let the scan skip other payloads.
     chosen_stamps = [r.ingested_at for r in chosen.select("ingested_at").collect()]
-    used = archived.where(F.col("ingested_at").isin(chosen_stamps))
-    silver = exports.daily_silver(as_landed(used), chosen)
-    silver = silver.checkpoint()
+    silver = exports.daily_silver(as_landed(archived.where(F.col("ingested_at").isin(chosen_stamps))), chosen).checkpoint()
     exports.export_silver(spark, silver, layout.silver)
     exports.export_gold(spark, exports.daily_gold(silver), layout.gold)
 
 
-def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> list:
+def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
+    """Rewrite the silver and gold files of ``run_days`` from the archive."""
+    if run_days:
+        archived = bronze.read_archive(spark, layout.archive, sorted(set(run_days) | {d + dt.timedelta(days=1) for d in run_days}))
+        _export(spark, layout, archived, exports.latest_valid_archived(archived).where(F.col("run_date").isin(run_days)))
+
+
+def export_named(spark: SparkSession, layout: Layout, landed: DataFrame, window_start: dt.datetime) -> None:
+    """Write the latest valid snapshot of ``landed`` as the silver and gold files of the named window's day."""
+    mine = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
+    archived = bronze.read_archive(spark, layout.archive, bronze.touched_dates(landed), mine)
+    _export(spark, layout, archived, exports.latest_valid_archived(archived, window_start))
+
+
+def load_kpis(
+    spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None,
+    window_start: dt.datetime | None = None, strict: bool = False,
+) -> list:
     """Keep unusable landings aside, archive the others and upsert their KPI rows.
 
     Returns the run days of the valid snapshots.
@@ -107,24 +113,39 @@ def load_kpis(spark: SparkSession, landed: DataFrame, layout: Layout, load_time:
     checkpoint_root(spark)
     landed = S.identified(landed)
     kpi_table.create_kpi_table(spark, layout.kpis)
-    quarantine.quarantine_landings(spark, landed, layout.quarantine)
-    days = bronze.archive_landings(spark, landed, layout.archive)
+    days = bronze.touched_dates(landed)
+    quarantine.quarantine_landings(spark, landed, layout.quarantine, days)
     if not days:
         return []
+    bronze.archive_landings(spark, landed, layout.archive, days)
     # The archive is already written, so ``current`` is not checkpointed: the
     # KPI rows are, and the run days below re-read only the file names.
-    current = archived_as_landed(spark, layout, landed, days)
-    rows = kpi_rows(current).checkpoint()
+    current = archived_as_landed(spark, layout, landed, days, strict)
+    rows = kpi_rows(current, window_start, strict).checkpoint()
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     kpi_table.upsert_kpis(spark, fits, layout.kpis, load_time)
-    day = stamps.run_date(stamps.window_start(stamps.ingested_at("source_file")))
+    day = stamps.run_date(stamps.named_or_derived(window_start, stamps.ingested_at("source_file")))
     return [r.d for r in current.select(day.alias("d")).distinct().collect()]
 
 
-def load(spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None) -> None:
-    """Run the whole load over ``landed`` (rows of ``source_file, payload, landed_at``)."""
-    export_days(spark, layout, load_kpis(spark, landed, layout, load_time))
+def load(
+    spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None,
+    window_start: dt.datetime | None = None, strict: bool = False,
+) -> None:
+    """Run the whole load over ``landed`` (rows of ``source_file, payload, landed_at``).
+
+    A late or manual run can name the window that it belongs to: all its KPI
+    rows are then filed under ``window_start`` (UTC), and its latest valid snapshot makes
+    that day's files.  If ``strict``, a document that isn't valid stops the load
+    before the KPI history changes; it is archived and kept aside all the same.
+    """
+    landed = S.identified(landed)
+    run_days = load_kpis(spark, landed, layout, load_time, window_start, strict)
+    if window_start is None:
+        export_days(spark, layout, run_days)
+    elif run_days:
+        export_named(spark, layout, landed, window_start)
 
 
 def load_files(spark: SparkSession, folder: str, layout: Layout, namespace: str) -> DataFrame:

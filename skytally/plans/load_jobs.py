@@ -6,14 +6,15 @@ and returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import history as H
 from skytally.operators import kpis as K
 from skytally.plans import batch, bronze, exports, kpi_table, quarantine, snapshot_jobs, vector_archive
-from skytally.plans.workspace import checkpoint_root, new_run_folder
-from skytally.schemas import KPI_STORED
+from skytally.plans.workspace import new_run_folder
 from skytally.sources import silver_csv, tables
 
 
@@ -58,6 +59,13 @@ def kpi_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return kpi_table.read_kpis(spark, layout.kpis)
 
 
+def kpi_load_named_window(spark: SparkSession, root: str, window_start: dt.datetime = dt.datetime(2026, 3, 14, 18)) -> DataFrame:
+    """Load the landed snapshots as one late run, filed under the window its caller names; return the table."""
+    layout = _seeded_layout(spark, root, "kpi-load-named")
+    batch.load(spark, tables.snapshots(spark, root), layout, window_start=window_start)
+    return kpi_table.read_kpis(spark, layout.kpis)
+
+
 def rejected_kpi_rows(spark: SparkSession, root: str) -> DataFrame:
     """The KPI rows of the landed snapshots that a load keeps aside, with the reason."""
     layout = batch.Layout(new_run_folder(spark, "rejected-rows"))
@@ -87,10 +95,7 @@ def state_archive_append(spark: SparkSession, root: str) -> DataFrame:
 def kpi_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Reduce a copy of the KPI history to one row per key, replacing the table."""
     layout = _seeded_layout(spark, root, "kpi-dedupe")
-    checkpoint_root(spark)
-    stored = kpi_table.read_stored(spark, layout.kpis)
-    reduced = H.dedupe(stored).select(*KPI_STORED.fieldNames()).checkpoint()
-    reduced.repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(layout.kpis)
+    kpi_table.replace_rows(spark, H.dedupe(kpi_table.read_stored(spark, layout.kpis)), layout.kpis)
     return kpi_table.read_kpis(spark, layout.kpis)
 
 
@@ -116,7 +121,7 @@ def quarantined_landings(spark: SparkSession, root: str) -> DataFrame:
     """Keep unusable landings aside and list them with their reason."""
     layout = batch.Layout(new_run_folder(spark, "quarantine"))
     landed = tables.snapshots(spark, root)
-    quarantine.quarantine_landings(spark, landed, layout.quarantine)
+    quarantine.quarantine_landings(spark, landed, layout.quarantine, bronze.touched_dates(landed))
     kept = quarantine.read_quarantined_landings(spark, layout.quarantine)
     landings = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landings"))
     return kept.join(landings, "source_file").select("source_file", "ingested_at", "reason", "landings")

@@ -16,7 +16,8 @@ def new_vectors(landed: DataFrame, archived: DataFrame) -> DataFrame:
 
     Stamps are compared before payloads are parsed, and only the stamps travel.
     """
-    known = archived.select(stamps.ingested_at("source_file").alias("ingested_at")).distinct()
+    never_earlier = F.lit(None).cast("timestamp_ntz").alias("landed_at")
+    known = archived.select(stamps.ingested_at("source_file").alias("ingested_at"), never_earlier, "source_file").distinct()
     # The time is read before the vectors are listed, or each would carry its whole document along.
     judged = S.judged(S.first_landing_documents(landed, known)).withColumn("snapshot_time", P.envelope_time(F.col("doc")))
     rows = S.vectors(judged, "source_file", "snapshot_time")

@@ -8,6 +8,7 @@ import pytest
 
 from skytally.operators import feed
 from skytally.operators import snapshots as S
+from skytally.plans import bronze, quarantine
 from tests import fixtures as X
 
 SHORT = X.EXAMPLE_VECTOR[:16]
@@ -58,7 +59,7 @@ def test_text_view_keeps_values_as_written(spark):
     assert rows[0].vector == ["aüb", "1", "9000.0", "true", None, "[1,2]", "  x "] + ["0"] * 10
 
 
-def test_rejects_and_stray_names(spark):
+def test_rejects_and_stray_names(spark, work_dir):
     rows = [
         X.landing(X.FILE_A, '{"states": ['),
         X.landing(X.FILE_B, X.document(X.SNAPSHOT_B)),
@@ -66,7 +67,8 @@ def test_rejects_and_stray_names(spark):
         ("landing/flights_20260101103005.json.tmp", "{}", X.landing(X.FILE_A, "")[2]),
     ]
     landed = X.landed(spark, rows)
-    rejects = {r.source_file: r.reason for r in feed.quarantine_rejects(landed).collect()}
+    quarantine.quarantine_landings(spark, landed, work_dir, bronze.touched_dates(landed))
+    rejects = {r.source_file: r.reason for r in quarantine.read_quarantined_landings(spark, work_dir).collect()}
     assert rejects == {
         X.FILE_A: "invalid_json",
         "landing/flights_latest.json": "no_stamp",
