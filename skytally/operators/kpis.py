@@ -59,15 +59,16 @@ def finish_measures(partial: DataFrame) -> DataFrame:
     return partial.withColumn("avg_velocity", avg).drop("speed_sum", "speed_n")
 
 
-def snapshot_country_kpis(landed: DataFrame, airborne_only: bool = False, strict: bool = False) -> DataFrame:
+def snapshot_country_kpis(landed: DataFrame, airborne_only: bool = False, strict: bool = False, once: bool = False) -> DataFrame:
     """Measures per valid snapshot and country, from landed documents.
 
-    Each stamp counts once, through its first landing.  A document that isn't
+    Each stamp counts once, through its first landing; ``once`` says that ``landed``
+    has no stamp twice, which spares looking for it.  A document that isn't
     valid is passed over, or stops the job if ``strict``.
     """
     vectors = S.landing_vectors(landed, MEASURE_FIELDS, strict)
     partial = partial_country_measures(vectors, S.LANDING_KEY, airborne_only)
-    kept = S.per_first_landing(partial, landed)
+    kept = partial if once else S.per_first_landing(partial, landed)
     return finish_measures(kept).select(
         "ingested_at", "origin_country", "total_flights", "avg_velocity", "on_ground"
     )

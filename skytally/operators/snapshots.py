@@ -139,12 +139,19 @@ def decoded_fields(names: list[str] | None = None, vector: str = "vector") -> li
     return [field(n, vector) for n in wanted]
 
 
-def snapshot_verdicts(landed: DataFrame) -> DataFrame:
-    """One row per stamp: the verdict of its first landing, vector count and widest vector."""
+def snapshot_verdicts(landed: DataFrame, *more: str, strict: bool = False) -> DataFrame:
+    """One row per stamp: the verdict of its first landing, vector count and widest vector, and the columns named in ``more``.
+
+    If ``strict``, a snapshot that isn't valid stops the job that reads its verdict.
+    """
+    verdict = F.col("verdict")
+    if strict:
+        verdict = F.when(verdict == P.VERDICT_OK, verdict).otherwise(rejected(F.col("source_file"), verdict)).alias("verdict")
     return judged(first_landing_documents(landed)).select(
         *LANDING_KEY,
+        *more,
         "source_file",
-        "verdict",
+        verdict,
         P.n_vectors(F.col("payload"), F.col("doc")).cast("bigint").alias("n_vectors"),
         P.max_width(F.col("doc")).alias("max_width"),
     )

@@ -69,14 +69,14 @@ def as_landed(archived: DataFrame) -> DataFrame:
 
 def archived_as_landed(spark: SparkSession, layout: Layout, landed: DataFrame, days: list, strict: bool = False) -> DataFrame:
     """Archived payloads of the stamps present in ``landed``, shaped like landings: the valid ones, or all if ``strict``."""
-    mine = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
+    mine = S.stamped(landed.select("source_file")).select("ingested_at")
     archived = bronze.read_archive(spark, layout.archive, days, mine)
     return as_landed(archived if strict else archived.where(F.col("verdict") == "ok"))
 
 
-def kpi_rows(landed: DataFrame, window_start: dt.datetime | None = None, strict: bool = False) -> DataFrame:
-    """Latest KPI row per window and country of the given landings, with ``ingested_at``."""
-    return K.latest_per_window(K.snapshot_country_kpis(landed, strict=strict), keep_overlong=True, window_start=window_start)
+def kpi_rows(country_kpis: DataFrame, window_start: dt.datetime | None = None) -> DataFrame:
+    """Latest KPI row per window and country, over-long names included, with ``ingested_at``."""
+    return K.latest_per_window(country_kpis, keep_overlong=True, window_start=window_start)
 
 
 def _export(spark: SparkSession, layout: Layout, archived: DataFrame, chosen: DataFrame) -> None:
@@ -97,36 +97,43 @@ def export_days(spark: SparkSession, layout: Layout, run_days: list) -> None:
 
 def export_named(spark: SparkSession, layout: Layout, landed: DataFrame, window_start: dt.datetime) -> None:
     """Write the latest valid snapshot of ``landed`` as the silver and gold files of the named window's day."""
-    mine = S.stamped(landed.select("source_file")).select("ingested_at").distinct()
+    mine = S.stamped(landed.select("source_file")).select("ingested_at")
     archived = bronze.read_archive(spark, layout.archive, bronze.touched_dates(landed), mine)
     _export(spark, layout, archived, exports.latest_valid_archived(archived, window_start))
 
 
+def _touched(landed: DataFrame) -> tuple[list, list]:
+    """The fetch days and the run days of ``landed``, read from file names only."""
+    at = S.stamped(landed.select("source_file")).select(
+        F.col("ingested_at").cast("date").alias("fetched"), stamps.run_date(stamps.window_start("ingested_at")).alias("run")
+    )
+    days = at.distinct().collect()
+    return sorted({d.fetched for d in days}), sorted({d.run for d in days})
+
+
 def load_kpis(
     spark: SparkSession, landed: DataFrame, layout: Layout, load_time: Column | None = None,
     window_start: dt.datetime | None = None, strict: bool = False,
 ) -> list:
     """Keep unusable landings aside, archive the others and upsert their KPI rows.
 
-    Returns the run days of the valid snapshots.
+    Returns the run days whose files may change.
     """
     checkpoint_root(spark)
     landed = S.identified(landed)
     kpi_table.create_kpi_table(spark, layout.kpis)
-    days = bronze.touched_dates(landed)
+    days, run_days = _touched(landed)
     quarantine.quarantine_landings(spark, landed, layout.quarantine, days)
     if not days:
         return []
     bronze.archive_landings(spark, landed, layout.archive, days)
-    # The archive is already written, so ``current`` is not checkpointed: the
-    # KPI rows are, and the run days below re-read only the file names.
+    # The archive is already written, so only the much smaller KPI rows are checkpointed.
     current = archived_as_landed(spark, layout, landed, days, strict)
-    rows = kpi_rows(current, window_start, strict).checkpoint()
+    rows = kpi_rows(K.snapshot_country_kpis(current, strict=strict, once=True), window_start).checkpoint()
     fits, rejected = quarantine.split_overlong(rows)
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     kpi_table.upsert_kpis(spark, fits, layout.kpis, load_time)
-    day = stamps.run_date(stamps.named_or_derived(window_start, stamps.ingested_at("source_file")))
-    return [r.d for r in current.select(day.alias("d")).distinct().collect()]
+    return run_days
 
 
 def load(

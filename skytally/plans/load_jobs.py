@@ -69,7 +69,7 @@ def kpi_load_named_window(spark: SparkSession, root: str, window_start: dt.datet
 def rejected_kpi_rows(spark: SparkSession, root: str) -> DataFrame:
     """The KPI rows of the landed snapshots that a load keeps aside, with the reason."""
     layout = batch.Layout(new_run_folder(spark, "rejected-rows"))
-    _, rejected = quarantine.split_overlong(batch.kpi_rows(tables.snapshots(spark, root)))
+    _, rejected = quarantine.split_overlong(batch.kpi_rows(K.snapshot_country_kpis(tables.snapshots(spark, root))))
     quarantine.quarantine_rows(spark, rejected, layout.quarantine)
     return quarantine.read_quarantined_rows(spark, layout.quarantine).drop("ingested_at")
 

@@ -13,13 +13,18 @@ from skytally.functions import stamps
 from skytally.operators import feed
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
+from skytally.plans import quarantine
+from skytally.plans.workspace import new_run_folder
 from skytally.schemas import SILVER_COLUMNS
 from skytally.sources import tables
 
 
-def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict, vector count and widest vector of every stamped snapshot."""
-    v = S.snapshot_verdicts(tables.snapshots(spark, root))
+def validate_snapshots(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Verdict, vector count and widest vector of every stamped snapshot.
+
+    Those that aren't valid are written aside with their verdict, or fail the job if ``strict``.
+    """
+    v = quarantine.judge_snapshots(spark, tables.snapshots(spark, root), new_run_folder(spark, "verdicts"), strict)
     return v.select("source_file", "ingested_at", "verdict", "n_vectors", "max_width")
 
 

@@ -110,7 +110,7 @@ def _snapshot_kpis_of_batch(spark: SparkSession, df: DataFrame, layout: batch.La
         return spark.createDataFrame([], "ingested_at timestamp_ntz, origin_country string, "
                                          "total_flights bigint, avg_velocity double, on_ground bigint")
     current = batch.archived_as_landed(spark, layout, df, days)
-    return K.snapshot_country_kpis(current)
+    return K.snapshot_country_kpis(current, once=True)
 
 
 def snapshot_kpis_path(layout: batch.Layout) -> str:
