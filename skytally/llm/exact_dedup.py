@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.patricia import PatriciaTrie
-from skytally.llm.staging import record_batch, small_slices, text_bytes, without
+from skytally.llm.staging import record_batch, small_slices, text_bytes, without_rejected
 
 _KEYS = "doc_id long, n_bytes long, text_sha256 string"
 _PARTS = "n_bytes long, content_hash long, digest binary, text binary, doc_id long, copies long"
@@ -44,7 +44,7 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Each task sends a text once, however many copies it has, to the partition of
     its length and content hash.  There full byte strings go into a radix trie
     whose terminals hold the owner and the count.  Only digests and owners are
-    joined back to the documents, so copies of one text never meet in one task.
+    joined back to the documents.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
@@ -98,6 +98,6 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that ``exact_groups`` keeps, with all their columns; ids must be unique."""
-    return without(docs, exact_groups(docs, keep).where("not kept"), "exact-copies")
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The first row of each text, with all its columns."""
+    return without_rejected(docs, lambda texts: exact_groups(texts).where("not kept"), "exact-copies")

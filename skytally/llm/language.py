@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.staging import record_batch, small_slices, without
+from skytally.llm.staging import record_batch, small_slices, without_rejected
 
 UNDETERMINED = "und"
 _BUCKET_BITS = 15
@@ -126,6 +126,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, least_lead: float =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language is clear, with all their columns; ids must be unique."""
-    found = identify_language(docs, model)
-    return without(docs, found.where(F.col("ambiguous")), "unidentified")
+    """The documents whose language is clear, with all their columns."""
+    return without_rejected(docs, lambda texts: identify_language(texts, model).where("ambiguous"), "unidentified")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.minimum_cut import source_side
-from skytally.llm.staging import record_batch
+from skytally.llm.staging import record_batch, small_slices
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -29,26 +29,44 @@ _REGION_NAMES = dict.fromkeys(
 ) | dict(article=2.0, content=1.5, body=0.5, entry=1.0, post=1.0, story=1.0, text=0.5)
 
 
+#: These name a region of their own even if it holds most of the page's text.
+_NEVER_CONTENT = frozenset(("comment", "comments"))
+#: After these, a name says what the region contains, not what it is.
+_MENTIONS = frozenset("has with without no".split())
+#: Part of a page's text that only an article's surroundings hold.
+_LARGE = 1 / 3
+
+
 class _Element:
-    __slots__ = ("tag", "evidence", "depth", "parent")
+    __slots__ = ("tag", "evidence", "doubtful", "held", "depth", "parent")
 
-    def __init__(self, tag: str, evidence: float, parent: _Element | None):
-        self.tag, self.evidence, self.parent = tag, evidence, parent
+    def __init__(self, tag: str, evidence: tuple[float, float], parent: _Element | None):
+        self.tag, self.parent, self.held = tag, parent, 0
+        self.evidence, self.doubtful = evidence
         self.depth = parent.depth + 1 if parent else 0
 
 
-def _region_evidence(tag: str, attributes: str) -> float:
-    evidence = _REGIONS.get(tag, 0.0)
+def _region_evidence(tag: str, attributes: str) -> tuple[float, float]:
+    """What tag and names say about a region, and what a part of a longer name says, which holds for small regions only."""
+    evidence, doubtful = _REGIONS.get(tag, 0.0), 0.0
     for found in _NAMES.findall(attributes) if "=" in attributes and tag not in ("html", "body") else ():
-        parts = [part.lower() for part in _NAME_PART.findall("".join(found))]
-        evidence += min([0.0, *(_REGION_NAMES.get(p, 0.0) for p in parts)]) or max([0.0, *(_REGION_NAMES.get(p, 0.0) for p in parts)])
-    return evidence
+        firm, loose = [0.0], [0.0]
+        for name in "".join(found).split():
+            parts = [part.lower() for part in _NAME_PART.findall(name)]
+            if parts and parts[0] in _MENTIONS:
+                continue
+            for part in parts:
+                value = _REGION_NAMES.get(part, 0.0)
+                (firm if value > 0 or len(parts) == 1 or part in _NEVER_CONTENT else loose).append(value)
+        evidence += min(firm) or (0.0 if min(loose) else max(firm))
+        doubtful += 0.0 if min(firm) else min(loose)
+    return evidence, doubtful
 
 
 def text_blocks(html: str) -> list[tuple[str, int, _Element]]:
     """The page's runs of text between block tags: text, characters inside links, enclosing element."""
     blocks: list[tuple[str, int, _Element]] = []
-    node = _Element("", 0.0, None)
+    node = _Element("", (0.0, 0.0), None)
     parts: list[str] = []
     links = at = 0
     in_link = False
@@ -105,16 +123,17 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element]]:
     return blocks
 
 
-def _content_evidence(text: str, links: int, node: _Element) -> float:
-    """How much the classifier believes that a block is content; below zero: boilerplate."""
+def _content_evidence(text: str, links: int, node: _Element, page: int) -> float:
+    """How much the classifier believes that a block of a page with so much text is content; below zero: boilerplate."""
     words = text.count(" ") + 1
-    evidence = -0.5 + min(words, 40) / 40 + 0.5 * (text[-1] in ".!?:;\"'") - 4 * links / len(text)
+    evidence = -0.5 + min(words, 40) / 40 + 0.5 * (text[-1] in ".!?:;\"'")
     evidence += 0.5 * (node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "td"))
     regions = []
     while node:
-        regions.append(node.evidence)
+        regions.append(node.evidence + (node.doubtful if node.held < _LARGE * page else 0.0))
         node = node.parent
-    return evidence + min(0.0, min(regions)) + max(0.0, max(regions))
+    article = max(0.0, max(regions))
+    return evidence + min(0.0, min(regions)) + article - (1 if article >= 2 else 4) * links / len(text)
 
 
 def _distance(a: _Element, b: _Element) -> int:
@@ -136,7 +155,12 @@ def main_text(html: str, smoothness: float = 0.6) -> str:
     stand in the document tree, and so are successive children of one element.
     """
     blocks = text_blocks(html)
-    beliefs = [_content_evidence(*block) for block in blocks]
+    page = sum(len(text) for text, _, _ in blocks)
+    for text, _, node in blocks:
+        while node:
+            node.held += len(text)
+            node = node.parent
+    beliefs = [_content_evidence(*block, page) for block in blocks]
     edges = [(i, i + 1, smoothness / (1 + _distance(blocks[i][2], blocks[i + 1][2]))) for i in range(len(blocks) - 1)]
     latest: dict[int, int] = {}
     for i, (_, _, node) in enumerate(blocks):
@@ -157,7 +181,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, "html"):
             texts = [main_text(html or "") for html in batch.column("html").to_pylist()]
             yield record_batch(schema, [batch.column("page_id"), batch.column("url"), texts, [len(t) for t in texts]])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.grouping import linked_groups
 from skytally.llm.shingles import mixed, shingle_sets
-from skytally.llm.staging import record_batch, small_slices, stored, text_bytes, without
+from skytally.llm.staging import record_batch, small_slices, stored, text_bytes, without_rejected
 from skytally.llm.super_min_hash import SLOTS, signatures
 
 #: Slots of a band. Texts of similarity 0.75 miss all 32 bands once in 200,000 times.
@@ -201,5 +201,5 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns; ids must be unique."""
-    return without(docs, near_duplicate_groups(docs, percent).where("not kept"), "near-copies")
+    """The first row of each group of near duplicates, with all its columns."""
+    return without_rejected(docs, lambda texts: near_duplicate_groups(texts, percent).where("not kept"), "near-copies")

@@ -106,11 +106,7 @@ class PatriciaTrie:
             if isinstance(child, _Spilled):
                 return
             node = child
-        weights = {
-            first: sum(len(rest) + 200 for rest, _ in _walk(child, label))
-            for first, (label, child) in node.edges.items()
-            if not isinstance(child, _Spilled)
-        }
+        weights = {first: _held(label, child) for first, (label, child) in node.edges.items() if not isinstance(child, _Spilled)}
         if not weights:
             return
         first = max(weights, key=weights.get)
@@ -122,6 +118,17 @@ class PatriciaTrie:
         self.held = max(0, self.held - weights[first])
 
 
+def _held(label: bytes, top: _Node) -> int:
+    """Bytes that an edge and what is below it take up in memory; spilled parts take none."""
+    total, stack = 0, [(label, top)]
+    while stack:
+        label, node = stack.pop()
+        total += len(label) + 200
+        if not isinstance(node, _Spilled):
+            stack.extend(node.edges.values())
+    return total
+
+
 def _walk(top: _Node, prefix: bytes) -> Iterator[tuple[bytes, object]]:
     """Each key below ``top`` that is in memory or on disk, with its value."""
     stack: list[tuple[_Node | _Spilled, bytes]] = [(top, prefix)]

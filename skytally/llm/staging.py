@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,10 +24,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def without(docs: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which are stored so that Spark joins them by their true size."""
-    ids = stored(dropped.select(F.col("doc_id").alias("_dropped_id")), job)
-    return docs.join(ids, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+def without_rejected(docs: DataFrame, reject: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+    """``docs`` without the rows that ``reject`` returns.
+
+    ``reject`` sees the texts under a ``doc_id`` that numbers the rows, so documents
+    that share an id, or have none, are judged one by one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+    rejected = stored(reject(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_rejected")), job)
+    return rows.join(rejected, F.col("_row") == F.col("_rejected"), "left_anti").drop("_row")
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

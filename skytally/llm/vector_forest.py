@@ -25,7 +25,7 @@ class PrefixForest:
 
     def __init__(self, unit: np.ndarray, n_trees: int, seed: int):
         rng = np.random.default_rng(seed)
-        self.unit = unit
+        self.unit = unit.astype(np.float32)
         self.planes = [rng.standard_normal((unit.shape[1], _BITS)) for _ in range(n_trees)]
         codes = [self._codes(unit, planes) for planes in self.planes]
         self.order = [np.argsort(c, kind="stable") for c in codes]
@@ -35,44 +35,39 @@ class PrefixForest:
     def _codes(unit: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return ((unit @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1))).astype(np.int64)
 
-    def ranges(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, tree and prefix length: where the strings with that prefix begin and end."""
-        found = np.empty((len(queries), len(self.planes), _BITS + 1, 2), np.int64)
-        for tree, (planes, codes) in enumerate(zip(self.planes, self.sorted, strict=True)):
-            own = self._codes(queries, planes)
-            for length in range(_BITS + 1):
-                low = own >> (_BITS - length) << (_BITS - length)
-                found[:, tree, length, 0] = np.searchsorted(codes, low)
-                found[:, tree, length, 1] = np.searchsorted(codes, low + (1 << (_BITS - length)))
-        return found
-
-    def nearest(self, query: np.ndarray, ranges: np.ndarray, k: int, miss: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows near one query, with their cosines.
-
-        Starts at each tree's longest matching prefix and climbs all trees
-        together, a bit at a time.  It stops once a vector as near as the k-th
-        best so far would have been missed by every tree with a probability of
-        at most ``miss``, or at the roots, where every row has been seen.
+    def cosines(self, queries: np.ndarray, k: int, miss: float) -> np.ndarray:
+        """For each query a row with the cosines of the vectors that it came upon; minus infinity for others.
+
+        All trees start at the longest prefix that a query shares with a string
+        and climb together, a bit at a time.  Queries with the same prefix are
+        scored together, against all strings that have it.  A query stops once a
+        vector as near as its k-th best so far would have been missed by every tree
+        with a probability of at most ``miss``, or at the roots, where every
+        row has been seen.
         """
-        scores = np.full(len(self.unit), -np.inf)
-        inner = np.repeat(ranges[:, -1, :1], 2, axis=1)
-        n_seen = 0
-        for length in range(_BITS, -1, -1):
-            outer = ranges[:, length]
-            fresh = [self.order[t][a:b] for t in range(len(outer)) for a, b in ((outer[t, 0], inner[t, 0]), (inner[t, 1], outer[t, 1])) if a < b]
-            inner = outer
-            if fresh:
-                rows = np.concatenate(fresh)
-                rows = np.unique(rows[np.isneginf(scores[rows])])
-                scores[rows] = self.unit[rows] @ query
-                n_seen += len(rows)
-            if n_seen > k:
-                kth = np.partition(scores, -k - 1)[-k - 1]  # one more: the query itself may be among them
-                together = (1 - np.arccos(np.clip(kth, -1, 1)) / np.pi) ** length
-                if (1 - together) ** len(outer) <= miss:
-                    break
-        rows = np.flatnonzero(~np.isneginf(scores))
-        return rows, scores[rows]
+        scores = np.full((len(queries), len(self.unit)), -np.inf, np.float32)
+        own = [self._codes(queries, planes) for planes in self.planes]
+        seen = np.zeros((len(self.planes), len(queries)), np.int64)
+        active = np.arange(len(queries))
+        for length in (*range(_BITS, 1, -1), 0):
+            for tree, (codes, order) in enumerate(zip(self.sorted, self.order, strict=True)):
+                low = own[tree][active] >> (_BITS - length) << (_BITS - length)
+                begin, end = np.searchsorted(codes, low), np.searchsorted(codes, low + (1 << (_BITS - length)))
+                more = np.flatnonzero(end - begin > seen[tree, active])
+                seen[tree, active] = end - begin
+                starts, first, group = np.unique(begin[more], return_index=True, return_inverse=True)
+                for i, (start, at) in enumerate(zip(starts.tolist(), more[first].tolist(), strict=True)):
+                    rows, asked = order[start : end[at]], active[more[group == i]]
+                    scores[asked[:, None], rows] = queries[asked] @ self.unit[rows].T
+                if not length:
+                    break  # one root holds everything
+            if len(self.unit) > k:
+                kth = np.partition(scores[active], -k - 1, axis=1)[:, -k - 1]  # one more: the query itself may be among them
+                together = np.where(np.isneginf(kth), 0, 1 - np.arccos(np.clip(kth, -1, 1)) / np.pi) ** length
+                active = active[(1 - together) ** len(self.planes) > miss]
+            if not len(active):
+                break
+        return scores
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, n_trees: int = 12, miss: float = 0.02, shard_rows: int = 20_000, seed: int = 11) -> DataFrame:
@@ -105,12 +100,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, n_trees:
         forest, units = PrefixForest(own / norms[:, None], n_trees, seed), other / query_norms[:, None]
         out = []
         for start in range(0, len(block), 256):
-            ranges = forest.ranges(units[start : start + 256])
-            for i in range(start, min(start + 256, len(block))):
-                rows, near = forest.nearest(units[i], ranges[i - start], k, miss)
-                rows, near = rows[ids[rows] != wanted[i]], near[ids[rows] != wanted[i]]
-                if len(rows) > k:
-                    rows = rows[near >= np.partition(near, -k)[-k] - 1e-12]
+            for i, near in enumerate(forest.cosines(units[start : start + 256].astype(np.float32), k, miss), start):
+                near[ids == wanted[i]] = -np.inf
+                least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
+                rows = np.flatnonzero((near >= least - 1e-5) & ~np.isneginf(near))  # single precision, so a little more than k
                 exact = own[rows] @ other[i] / (norms[rows] * query_norms[i])
                 best = np.lexsort((ids[rows], -exact))[:k]
                 out += [(wanted[i], ids[rows[b]], exact[b]) for b in best]

@@ -66,6 +66,15 @@ def test_trie_spills_and_merges():
     assert sorted(trie.values()) == sorted((k, keys.count(k)) for k in set(keys))
 
 
+def test_trie_spills_above_a_spilled_part():
+    header, rng = b"h" * 1_000, np.random.default_rng(2)
+    keys = [header + rng.bytes(100) for _ in range(300)] + [bytes([i]) + rng.bytes(300) for i in range(60)] * 2 + [header + b"more", header[:500]]
+    trie = PatriciaTrie(lambda a, b: a + b, memory_limit=8_000)
+    for key in keys:
+        trie.insert(key, 1)
+    assert sorted(trie.values()) == [1] * 302 + [2] * 60
+
+
 def test_near_duplicate_groups(spark, texts):
     def shingles(text):
         words = (text or "").encode().lower().split()
@@ -168,6 +177,24 @@ def test_main_text(spark):
     assert [found[i].text for i in (2, 3, 4)] == [""] * 3
 
 
+PARAGRAPHS = "<p>" + "Words about the matter at hand, and more of them. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page,kept,left",
+    [
+        (f"<article class='post has-sidebar'>{PARAGRAPHS}</article><footer>Imprint</footer>", "matter", "Imprint"),
+        (f"<nav><a href=x>Home</a></nav><div id='search-results-page'><article>{PARAGRAPHS}</article></div>", "matter", "Home"),
+        (f"<div class='social-policy'><h1>Title</h1>{PARAGRAPHS}</div><div class='site-footer'>All rights reserved.</div>", "Title", "rights"),
+        (f"<article>{PARAGRAPHS}<ul><li><a href=a>First source</a></li><li><a href=b>Last source</a></li></ul></article>", "First source Last source", "href"),
+        (f"<article>{PARAGRAPHS}</article><div class='comment-list'>{'<p>Nice words, thanks a lot.</p>' * 90}</div>", "matter", "thanks"),
+    ],
+)
+def test_names_do_not_outweigh_the_text(page, kept, left):
+    text = main_text.main_text(page)
+    assert kept in text and left not in text
+
+
 def test_minimum_cut():
     rng = np.random.default_rng(4)
     for _ in range(200):
