@@ -169,6 +169,30 @@ SELECT window_start, origin_country, total_flights, avg_velocity, on_ground, loa
 QUALIFY row_number() OVER (PARTITION BY window_start, origin_country ORDER BY load_time DESC) = 1
 """
 
+# All columns but load_time, which is the time of the load for the rows it writes.
+KPI_LOAD_NAMED_WINDOW_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + r"""
+, per_snapshot AS (
+  SELECT ingested_at, origin_country,
+    CAST(count(*) FILTER (WHERE icao24 IS NOT NULL AND icao24 <> '') AS BIGINT) AS total_flights,
+    avg(velocity) AS avg_velocity,
+    CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS on_ground
+  FROM typed WHERE origin_country <> '' AND length(origin_country) <= 100
+  GROUP BY ingested_at, origin_country
+), fresh AS (
+  SELECT * FROM per_snapshot QUALIFY row_number() OVER (PARTITION BY origin_country ORDER BY ingested_at DESC) = 1
+), old AS (
+  SELECT *, window_start = TIMESTAMP '2026-03-14 18:00:00' AS named FROM kpi_history
+)
+SELECT o.window_start, o.origin_country,
+  CASE WHEN f.ingested_at IS NULL THEN o.total_flights ELSE f.total_flights END,
+  CASE WHEN f.ingested_at IS NULL THEN o.avg_velocity ELSE f.avg_velocity END,
+  CASE WHEN f.ingested_at IS NULL THEN o.on_ground ELSE f.on_ground END
+FROM old o LEFT JOIN fresh f ON o.named AND o.origin_country = f.origin_country
+UNION ALL
+SELECT TIMESTAMP '2026-03-14 18:00:00', origin_country, total_flights, avg_velocity, on_ground
+FROM fresh WHERE origin_country NOT IN (SELECT origin_country FROM old WHERE named)
+"""
+
 _LATEST_PER_DAY_SQL = r"""
 , latest AS (
   SELECT ingested_at,

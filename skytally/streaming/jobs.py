@@ -8,8 +8,9 @@ loses nor repeats a file and a replayed batch changes nothing (apart from
 the load time of rewritten KPI rows).
 
 No streaming state is needed for the measures: a snapshot lands whole, so its
-per-country measures are complete within one micro-batch.  The tables the
-sinks write are the state.
+per-country measures are complete within one micro-batch.  Only the latest row
+of each country or aircraft is kept as state, by streams that follow the tables
+which others write.
 
 Triggers: ``available_now=True`` processes what has landed and stops;
 otherwise the stream runs every ``interval`` (30 minutes by default, the
@@ -18,7 +19,6 @@ feed's fetch period).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,81 +149,49 @@ def start_country_kpis(
     return _start(landed_stream, body, checkpoint, available_now, interval)
 
 
-# Latest KPI row per country, kept as one small version per micro-batch.
+# Latest rows per key.  They are Spark's own streaming state: a micro-batch changes the keys it
+# has rows for, and Spark clears old versions of the state.
 
-LATEST_STATE_SCHEMA = (
-    "origin_country string, window_start timestamp_ntz, ingested_at timestamp_ntz, "
-    "total_flights bigint, avg_velocity double, on_ground bigint"
-)
-
-
-def latest_per_country(rows: DataFrame) -> DataFrame:
-    """Per country: its greatest window and, within it, the row of the greatest fetch time."""
-    rank = F.struct("window_start", "ingested_at")
-    best = rows.groupBy("origin_country").agg(
-        F.max_by(
-            F.struct("window_start", "ingested_at", "total_flights", "avg_velocity", "on_ground"), rank
-        ).alias("b")
-    )
-    return best.select("origin_country", "b.*")
 
-
-def _versions(spark: SparkSession, state: str) -> dict[int, str]:
-    """Complete state versions by batch id: folders ``version=<batch id>_<attempt>`` with ``_SUCCESS``."""
-    found = {}
-    for p in storage.list_files(spark, state, "_SUCCESS"):
-        if "version=" in p:
-            folder = p.rsplit("/", 1)[0]
-            found[int(folder.split("version=")[1].split("_")[0])] = folder
-    return found
-
-
-def _newest(spark: SparkSession, versions: dict[int, str], schema: str) -> DataFrame:
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[max(versions)])
-
-
-def _advance(
-    spark: SparkSession, state: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Write the state after a micro-batch as a new version, made by ``merge`` from the newest one.
-
-    A replayed batch finds its version already written and leaves it, and an attempt
-    cut short is ignored because it has no ``_SUCCESS`` marker.
-    """
-    versions = _versions(spark, state)
-    if batch_id not in versions:
-        merge(_newest(spark, versions, schema)).write.parquet(f"{state}/version={batch_id}_{uuid.uuid4().hex[:8]}")
+def _start_latest(
+    spark: SparkSession, source: str, schema: str, key: str, order: list[str],
+    checkpoint: str, available_now: bool, interval: str,
+) -> StreamingQuery:
+    """Keep, per ``key``, the greatest row in ``order`` of the files that arrive in ``source``."""
+    if not storage.exists(spark, source):
+        spark.createDataFrame([], schema).write.mode("append").parquet(source)
+    rows = spark.readStream.schema(schema).parquet(source)
+    values = F.struct(*(c for c in rows.columns if c != key))
+    latest = rows.groupBy(key).agg(F.max_by(values, F.struct(*order)))
+    writer = latest.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
-def _country_state(layout: batch.Layout) -> str:
-    return f"{layout.root.rstrip('/')}/latest_country_state"
+def _read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows that a ``_start_latest`` stream holds."""
+    state = spark.read.format("statestore").load(checkpoint)
+    row = state.schema["value"].dataType.fieldNames()[0]  # beside it lies what it was ordered by
+    return state.select("key.*", f"value.{row}.*")
 
 
-def read_latest_country_state(spark: SparkSession, layout: batch.Layout) -> DataFrame:
-    """The newest complete version of the per-country state."""
-    return _newest(spark, _versions(spark, _country_state(layout)), LATEST_STATE_SCHEMA)
+SNAPSHOT_KPIS_SCHEMA = "ingested_at timestamp_ntz, origin_country string, total_flights bigint, avg_velocity double, on_ground bigint"
 
 
 def start_latest_country_state(
-    landed_stream: DataFrame, layout: batch.Layout, checkpoint: str,
+    spark: SparkSession, layout: batch.Layout, checkpoint: str,
     available_now: bool = False, interval: str = FETCH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep, per country, the KPI row of its most recent window as snapshots land."""
-
-    def body(spark: SparkSession, df: DataFrame, batch_id: int) -> None:
-        fresh = _snapshot_kpis_of_batch(spark, df, layout)
-        fresh = fresh.withColumn("window_start", stamps.window_start("ingested_at"))
-        _advance(
-            spark, _country_state(layout), batch_id, LATEST_STATE_SCHEMA,
-            lambda prior: latest_per_country(prior.unionByName(fresh.select(*prior.columns))),
-        )
+    """Keep, per country, the KPI row of its most recent window, from what ``start_country_kpis`` writes."""
+    return _start_latest(spark, snapshot_kpis_path(layout), SNAPSHOT_KPIS_SCHEMA, "origin_country", ["ingested_at"], checkpoint, available_now, interval)
 
-    return _start(landed_stream, body, checkpoint, available_now, interval)
 
+def read_latest_country_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each country's latest KPI row; ``checkpoint`` is that of the stream which keeps it."""
+    latest = _read_latest(spark, checkpoint)
+    return latest.select(
+        "origin_country", stamps.window_start("ingested_at").alias("window_start"), "ingested_at", "total_flights", "avg_velocity", "on_ground"
+    )
 
-# Last known position per aircraft: one row per aircraft ever seen, however many snapshots land.
 
 _POSITION_FIELDS = [
     "callsign", "origin_country", "longitude", "latitude", "baro_altitude", "on_ground", "velocity", "true_track",
@@ -242,38 +210,43 @@ def last_positions(rows: DataFrame) -> DataFrame:
     return best.select("icao24", "b.*")
 
 
-def _positions_state(layout: batch.Layout) -> str:
-    return f"{layout.root.rstrip('/')}/aircraft_positions"
-
-
-def read_aircraft_positions(spark: SparkSession, layout: batch.Layout) -> DataFrame:
-    """Every aircraft's last known position."""
-    return _newest(spark, _versions(spark, _positions_state(layout)), POSITIONS_SCHEMA).drop("position")
+def _sightings(layout: batch.Layout) -> str:
+    return f"{layout.root.rstrip('/')}/sightings"
 
 
-def start_aircraft_positions(
+def start_sightings(
     landed_stream: DataFrame, layout: batch.Layout, checkpoint: str,
     available_now: bool = False, interval: str = FETCH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep every aircraft's last known position current as snapshots land.
+    """Append where each micro-batch saw every aircraft last.
 
     The archive decides which landing of a stamp counts, so one that lands again changes nothing.
     """
 
-    def body(spark: SparkSession, df: DataFrame, batch_id: int) -> None:
+    def body(spark: SparkSession, df: DataFrame, _: int) -> None:
         days = bronze.archive_landings(spark, df, layout.archive)
         if not days:
             return
         current = S.vectors(S.judged(batch.archived_as_landed(spark, layout, df, days)))
         fresh = current.select("ingested_at", "position", *S.decoded_fields(["icao24", *_POSITION_FIELDS]))
-        _advance(
-            spark, _positions_state(layout), batch_id, POSITIONS_SCHEMA,
-            lambda prior: last_positions(prior.unionByName(fresh)),
-        )
+        last_positions(fresh).write.mode("append").parquet(_sightings(layout))
 
     return _start(landed_stream, body, checkpoint, available_now, interval)
 
 
+def start_aircraft_positions(
+    spark: SparkSession, layout: batch.Layout, checkpoint: str,
+    available_now: bool = False, interval: str = FETCH_INTERVAL,
+) -> StreamingQuery:
+    """Keep every aircraft's last known position current, from what ``start_sightings`` writes."""
+    return _start_latest(spark, _sightings(layout), POSITIONS_SCHEMA, "icao24", ["ingested_at", "position"], checkpoint, available_now, interval)
+
+
+def read_aircraft_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every aircraft's last known position; ``checkpoint`` is that of the stream which keeps it."""
+    return _read_latest(spark, checkpoint).drop("position")
+
+
 # Per-window headline totals over the winning row of each window and country.
 
 WINDOW_TOTALS_SCHEMA = (

@@ -60,8 +60,10 @@ def test_positions_stream_ignores_stamps_that_land_again(spark, work_dir):
     for vector in (X.EXAMPLE_VECTOR, moved):
         X.landed(spark, [X.landing(name, X.document([vector]))]).coalesce(1).write.mode("append").parquet(folder)
         stream = spark.readStream.schema("source_file string, payload string, landed_at timestamp_ntz").parquet(folder)
-        jobs.start_aircraft_positions(stream, layout, os.path.join(work_dir, "cp"), available_now=True).awaitTermination()
-    assert [(r.icao24, r.longitude) for r in jobs.read_aircraft_positions(spark, layout).collect()] == [("a00001", -73.5)]
+        jobs.start_sightings(stream, layout, os.path.join(work_dir, "cp"), available_now=True).awaitTermination()
+        jobs.start_aircraft_positions(spark, layout, os.path.join(work_dir, "state"), available_now=True).awaitTermination()
+        found = jobs.read_aircraft_positions(spark, os.path.join(work_dir, "state")).collect()
+        assert [(r.icao24, r.longitude) for r in found] == [("a00001", -73.5)]
 
 
 def test_catalog_table_has_six_columns_and_follows_loads(spark, work_dir):

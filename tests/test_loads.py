@@ -9,9 +9,10 @@ import re
 import pytest
 
 from skytally.operators import snapshots as S
-from skytally.plans import batch, bronze, kpi_table, quarantine
+from skytally.plans import batch, bronze, kpi_table, load_jobs, quarantine
 from skytally.sources import landing, silver_csv
 from tests import fixtures as X
+from tests.helpers import duck_rows, same_rows
 
 BAD = X.landing("landing/flights_20260101101500.json", '{"time": 1, "states": []}')
 NAMED = dt.datetime(2026, 1, 3, 6)
@@ -77,3 +78,9 @@ def test_payloads_stay_in_place_even_if_nothing_is_small(spark, work_dir):
         assert exchanges and not any("payload" in e for e in exchanges)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_named_load_of_a_whole_feed(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    found = load_jobs.kpi_load_named_window(spark, tables_dir).drop("load_time").collect()
+    assert not same_rows([tuple(r) for r in found], duck_rows(tables_dir, load_jobs.KPI_LOAD_NAMED_WINDOW_SQL))

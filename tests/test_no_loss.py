@@ -49,8 +49,10 @@ def test_load_from_json_files_keeps_strays_and_long_names_aside(spark, work_dir)
 
     stream = landing.read_landing(spark, folder, streaming=True)
     state = batch.Layout(os.path.join(work_dir, "state"))
-    jobs.start_latest_country_state(stream, state, os.path.join(work_dir, "cp"), available_now=True).awaitTermination()
-    assert {r.origin_country for r in jobs.read_latest_country_state(spark, state).collect()} == {vector[2], LONG_NAME}
+    jobs.start_country_kpis(stream, state, os.path.join(work_dir, "cp"), available_now=True).awaitTermination()
+    kept = os.path.join(work_dir, "latest")
+    jobs.start_latest_country_state(spark, state, kept, available_now=True).awaitTermination()
+    assert {r.origin_country for r in jobs.read_latest_country_state(spark, kept).collect()} == {vector[2], LONG_NAME}
 
 
 def test_small_groups_are_judged(spark):
