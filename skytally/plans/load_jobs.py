@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import history as H
 from skytally.operators import kpis as K
-from skytally.plans import batch, bronze, exports, kpi_table, quarantine, snapshot_jobs, vector_archive
+from skytally.plans import batch, bronze, daily_figures, exports, kpi_table, quarantine, snapshot_jobs, vector_archive
 from skytally.plans.workspace import new_run_folder
 from skytally.sources import silver_csv, tables
 
@@ -59,6 +59,13 @@ def kpi_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return kpi_table.read_kpis(spark, layout.kpis)
 
 
+def summary_after_load(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures after loading the landed snapshots, from the daily sums that the load kept current."""
+    layout = _seeded_layout(spark, root, "summary-load")
+    batch.load_kpis(spark, tables.snapshots(spark, root), layout)
+    return daily_figures.summary(spark, layout.kpis)
+
+
 def kpi_load_named_window(spark: SparkSession, root: str, window_start: dt.datetime = dt.datetime(2026, 3, 14, 18)) -> DataFrame:
     """Load the landed snapshots as one late run, filed under the window its caller names; return the table."""
     layout = _seeded_layout(spark, root, "kpi-load-named")
