@@ -33,16 +33,19 @@ def non_empty(c: Column | str) -> Column:
 
 
 def partial_country_measures(
-    vectors: DataFrame, keys: list[str], airborne_only: bool = False
+    vectors: DataFrame, keys: list[str], airborne_only: bool = False, unnamed: bool = False
 ) -> DataFrame:
-    """Group typed vectors by ``keys`` and country; speed is kept as sum and count."""
+    """Group typed vectors by ``keys`` and country; speed is kept as sum and count.
+
+    Vectors without a country are left out unless ``unnamed``.
+    """
     speed = (
         F.when(F.col("on_ground") == F.lit(False), F.col("velocity"))
         if airborne_only
         else F.col("velocity")
     )
     return (
-        vectors.where(non_empty("origin_country"))
+        vectors.where(F.lit(unnamed) | non_empty("origin_country"))
         .groupBy(*keys, "origin_country")
         .agg(
             F.count_if(non_empty("icao24")).alias("total_flights"),

@@ -99,6 +99,21 @@ def state_archive_append(spark: SparkSession, root: str) -> DataFrame:
     return vector_archive.append_vectors(spark, tables.snapshots(spark, root), tables.state_vectors(spark, root), added)
 
 
+def state_archive_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The archive of decoded vectors without rows delivered twice, rewritten as few files per day."""
+    return vector_archive.compact_vectors(spark, tables.state_vectors(spark, root), new_run_folder(spark, "compact-archive"))
+
+
+def gold_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gold file of every day on record from the layer that still holds the day; read the files back."""
+    silver = silver_csv.parse_silver_content(tables.silver_exports(spark, root))
+    gold = exports.gold_history(tables.snapshots(spark, root), tables.state_vectors(spark, root), silver).checkpoint()
+    out = new_run_folder(spark, "gold-history")
+    exports.export_gold(spark, gold, out)
+    back = silver_csv.read_gold(spark, out).join(gold.select("run_date", "layer").distinct(), "run_date")
+    return back.select("run_date", "origin_country", "total_flights", "avg_velocity", "on_ground", "layer")
+
+
 def kpi_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Reduce a copy of the KPI history to one row per key, replacing the table."""
     layout = _seeded_layout(spark, root, "kpi-dedupe")
@@ -224,6 +239,38 @@ WHERE t.origin_country IS NOT NULL AND t.origin_country <> ''
 GROUP BY 1, 2
 """
 
+STATE_ARCHIVE_COMPACT_SQL = "SELECT DISTINCT * FROM state_vectors"
+
+GOLD_HISTORY_REBUILD_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + r"""
+, fetched AS (
+  SELECT ingested_at, 'snapshots' AS layer, icao24, origin_country, velocity, on_ground FROM typed
+  UNION ALL
+  SELECT try_strptime(regexp_extract(source_file, '(^|/)flights_([0-9]{14})\.json$', 2), '%Y%m%d%H%M%S'), 'state_vectors',
+    icao24, origin_country, velocity, on_ground
+  FROM state_vectors
+), dated AS (
+  SELECT *, CAST(date_trunc('hour', ingested_at) + to_minutes(CAST(minute(ingested_at) // 30 * 30 - 30 AS BIGINT)) AS DATE) AS run_date
+  FROM fetched WHERE ingested_at IS NOT NULL
+), latest AS (
+  SELECT run_date, ingested_at, layer FROM (SELECT DISTINCT run_date, ingested_at, layer FROM dated)
+  QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY ingested_at DESC, layer) = 1
+), lines AS (
+  SELECT CAST(strptime(regexp_extract(source_file, '([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE) AS run_date,
+    unnest(string_split(content, chr(10))[2:]) AS line
+  FROM silver_exports
+), legacy AS (
+  SELECT run_date, regexp_extract(line, '^([^,]*),("([^"]*)"|([^,]*)),([^,]*),([^,]*)$', ['icao24', 'q', 'quoted', 'plain', 'velocity', 'on_ground']) AS f
+  FROM lines WHERE line <> '' AND run_date NOT IN (SELECT run_date FROM latest)
+), vectors_of_day AS (
+  SELECT run_date, layer, icao24, origin_country, velocity, on_ground FROM dated JOIN latest USING (run_date, ingested_at, layer)
+  UNION ALL
+  SELECT run_date, 'silver_exports', f.icao24, f.quoted || f.plain, TRY_CAST(f.velocity AS DOUBLE), f.on_ground = 'True' FROM legacy
+)
+SELECT run_date, origin_country, CAST(count(*) FILTER (WHERE icao24 <> '') AS BIGINT) AS total_flights, avg(velocity) AS avg_velocity,
+  CAST(count(*) FILTER (WHERE on_ground) AS BIGINT) AS on_ground, layer
+FROM vectors_of_day WHERE origin_country <> '' GROUP BY run_date, origin_country, layer
+"""
+
 STATE_ARCHIVE_APPEND_SQL = snapshot_jobs.JUDGED_SNAPSHOTS_SQL + r"""
 , times AS MATERIALIZED (
   SELECT ingested_at, CAST(payload ->> '$.time' AS BIGINT) AS snapshot_time FROM judged WHERE verdict = 'ok'

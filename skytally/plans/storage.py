@@ -40,6 +40,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return found
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself made in this run."""
     fs, p = _fs_path(spark, folder)

@@ -38,6 +38,15 @@ def test_vector_archive_takes_each_fetch_once(spark, work_dir):
     assert found == {("a00001", 1767263400, -73.5, (1, 2)), ("a00001", None, None, None), ("short", None, None, None)}
 
 
+def test_compacting_again_changes_nothing_and_leaves_the_old_version(spark, work_dir):
+    row = ("archive/flights_20260101101005.json", 1, *X.EXAMPLE_VECTOR[:11], float("nan"), *X.EXAMPLE_VECTOR[12:])
+    archived = spark.createDataFrame([row, row, ("archive/unnamed", *row[1:]), (row[0], 2, *row[2:])], ARCHIVE)
+    first = vector_archive.compact_vectors(spark, archived, work_dir)
+    again = vector_archive.compact_vectors(spark, first, work_dir)
+    for rows in (first, again, vector_archive.read_compacted(spark, work_dir, archived.schema)):
+        assert rows.count() == 3 and rows.columns == archived.columns
+
+
 def test_last_positions_prefer_new_located_vectors(spark):
     day = dt.datetime(2026, 1, 1)
     later = day + dt.timedelta(hours=1)

@@ -55,6 +55,8 @@ CASES = [
     (load_jobs.kpi_history_dedupe, load_jobs.KPI_HISTORY_DEDUPE_SQL),
     (load_jobs.silver_daily_export, load_jobs.SILVER_DAILY_EXPORT_SQL),
     (load_jobs.gold_daily_export, load_jobs.GOLD_DAILY_EXPORT_SQL),
+    (load_jobs.gold_history_rebuild, load_jobs.GOLD_HISTORY_REBUILD_SQL),
+    (load_jobs.state_archive_compact, load_jobs.STATE_ARCHIVE_COMPACT_SQL),
 ]
 
 
@@ -70,6 +72,8 @@ ODD = [
     (snapshot_jobs.kpi_rows_latest, snapshot_jobs.KPI_ROWS_LATEST_SQL),
     (history_jobs.kpi_history_duplicate_keys, history_jobs.KPI_HISTORY_DUPLICATE_KEYS_SQL),
     (history_jobs.kpi_summary, history_jobs.KPI_SUMMARY_SQL),
+    (load_jobs.gold_history_rebuild, load_jobs.GOLD_HISTORY_REBUILD_SQL),
+    (load_jobs.state_archive_compact, load_jobs.STATE_ARCHIVE_COMPACT_SQL),
     (archive_jobs.kpi_reconcile_archive, archive_jobs.KPI_RECONCILE_ARCHIVE_SQL),
 ]
 
