@@ -1,4 +1,4 @@
-"""BM25 neighbours of token pieces over a whole corpus, from an index stored in parts."""
+"""BM25 neighbours of token pieces, and an order of pieces in which like ones stand together."""
 
 from __future__ import annotations
 
@@ -6,25 +6,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from skytally.llm.staging import record_batch, stored
 
 VOCABULARY = 1 << 16
-_PART_PIECES, _BLOCK_SEEDS = 4_096, 1_024
-_MOST_LEADERS, _SAMPLE = 16, 2_048
+_BLOCK_SEEDS = 512
+_CENTRES, _ROUNDS = 64, 10
 #: A term is scored by matrix product if over this share of a block's pairs have it on both sides.
 _DENSE = 1 / 400
 
-_GROUPED_ARROW = pa.schema([("shard", pa.int64()), ("piece", pa.int64()), ("ids", pa.binary())])
-_PARTS_ARROW = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in ("pieces", "lengths", "terms", "starts", "owners", "weights"))])
-_PARTS = "part long, pieces binary, lengths binary, terms binary, starts binary, owners binary, weights binary"
-_TERMS_ARROW = pa.schema([("terms", pa.binary()), ("owners", pa.binary())])
-_BEST_ARROW = pa.schema([("block", pa.int64()), ("seeds", pa.binary()), ("scores", pa.binary()), ("found", pa.binary())])
-_BEST = "block long, seeds binary, scores binary, found binary"
-
 
 class Postings(NamedTuple):
     """For each distinct term, in order, the owners from its start to the next, with their weights."""
@@ -40,8 +28,13 @@ class Postings(NamedTuple):
         distinct, starts = np.unique(terms[order], return_index=True)
         return Postings(distinct, np.append(starts, len(terms)).astype(np.int32), owners[order], weights[order])
 
-    def each_term(self) -> np.ndarray:
-        return np.repeat(self.terms, np.diff(self.starts))
+    def only(self, wanted: np.ndarray) -> Postings:
+        """The postings of the owners marked in ``wanted``, numbered anew from 0."""
+        own = wanted[self.owners]
+        kept = np.append(0, np.cumsum(own))[self.starts]
+        used = np.diff(kept) > 0
+        starts = np.append(kept[:-1][used], kept[-1])
+        return Postings(self.terms[used], starts, (np.cumsum(wanted) - 1)[self.owners[own]], self.weights[own])
 
     def table(self, rows: np.ndarray, n_owners: int) -> np.ndarray:
         """The weights of the terms at ``rows``, a row for each."""
@@ -53,165 +46,100 @@ class Postings(NamedTuple):
         return out
 
 
+def index_pieces(pieces: list[np.ndarray], rarity: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75) -> Postings:
+    """An inverted index of the pieces with each term's BM25 weight."""
+    unique = [np.unique(piece, return_counts=True) for piece in pieces]
+    terms, counts = np.concatenate([t for t, _ in unique]), np.concatenate([c for _, c in unique])
+    owners = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in unique])
+    lengths = np.array([len(piece) for piece in pieces])[owners]
+    weights = rarity[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths / mean_length))
+    return Postings.of(terms, owners, weights.astype(np.float32))
+
+
 def score(seeds: Postings, n_seeds: int, pieces: Postings, n_pieces: int) -> np.ndarray:
     """BM25 of every piece for all terms of every seed."""
     _, one, two = np.intersect1d(seeds.terms, pieces.terms, assume_unique=True, return_indices=True)
     dense = np.diff(seeds.starts)[one].astype(np.int64) * np.diff(pieces.starts)[two] > _DENSE * n_seeds * n_pieces
-    scores = seeds.table(one[dense], n_seeds).T @ pieces.table(two[dense], n_pieces)
+    scores = (seeds.table(one[dense], n_seeds) > 0).astype(np.float32).T @ pieces.table(two[dense], n_pieces)
     for i, j in zip(one[~dense].tolist(), two[~dense].tolist()):
         a, b = slice(seeds.starts[i], seeds.starts[i + 1]), slice(pieces.starts[j], pieces.starts[j + 1])
         scores[seeds.owners[a, None], pieces.owners[b]] += pieces.weights[b]
     return scores
 
 
-class Best:
-    """The ``most`` best-scoring pieces of each seed so far, best first; ties go to the smaller number."""
-
-    def __init__(self, n_seeds: int, most: int):
-        self.most, self.bar = most, np.full(n_seeds, -1, np.float32)
-        self.seeds, self.scores, self.found = np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, np.int64)
-
-    def add(self, seeds: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
-        seeds, scores, found = (np.concatenate(pair) for pair in ((self.seeds, seeds), (self.scores, scores), (self.found, found)))
-        order = np.lexsort((found, -scores, seeds))
-        seeds = seeds[order]
-        rank = np.arange(len(seeds)) - np.searchsorted(seeds, seeds)
-        order = order[rank < self.most]
-        self.seeds, self.scores, self.found = seeds[rank < self.most], scores[order], found[order]
-        last = rank[rank < self.most] == self.most - 1
-        self.bar[self.seeds[last]] = self.scores[last]
-
-    def add_table(self, scores: np.ndarray, numbers: np.ndarray) -> None:
-        """Scores with a row per seed and a column per piece."""
-        bar, width = self.bar, len(numbers) // (2 * self.most)
-        if width:  # the maxima of so many groups tell a score that enough pieces reach
-            maxima = scores[:, : 2 * self.most * width].reshape(len(scores), -1, width).max(axis=2)
-            bar = np.maximum(bar, np.partition(maxima, -self.most, axis=1)[:, -self.most])
-        rows, columns = np.nonzero(scores >= bar[:, None])
-        self.add(rows.astype(np.int32), scores[rows, columns], numbers[columns])
+def _best_first(scores: np.ndarray) -> Iterator[int]:
+    """Places by falling score, sorted only as far as they are asked for; ties go to the smaller place."""
+    n, done = 16, 0
+    while done < len(scores):
+        n = min(len(scores), 8 * n)
+        bar = np.partition(scores, len(scores) - n)[len(scores) - n]
+        near = np.flatnonzero(scores >= bar)
+        order = near[np.argsort(-scores[near], kind="stable")]
+        yield from order[done:].tolist()
+        done = len(order)
 
 
-def _array(batch: pa.RecordBatch, name: str, row: int, kind: type) -> np.ndarray:
-    return np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+def fill_windows(index: Postings, lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences of (piece, start, length) that fill the window, until the unused tokens cannot fill another.
 
-
-def _postings(batch: pa.RecordBatch, row: int) -> Postings:
-    return Postings(*(_array(batch, name, row, kind) for name, kind in (("terms", np.uint16), ("starts", np.int32), ("owners", np.uint16), ("weights", np.float32))))
-
-
-class LexicalIndex:
-    """A BM25 index over all ``pieces`` (``piece, ids``), whose rows it numbers from 0.
-
-    Pieces with similar words lie in the same part, which only makes scoring
-    faster: every search covers all parts.
+    The longest unused pieces are the seeds.  Each takes its best-scoring unused
+    neighbours until its window is full; the last is cut, and its rest stays unused.
+    """
+    left = lengths.astype(np.int64)
+    total = int(left.sum())
+    while total >= window:
+        unused = np.flatnonzero(left)
+        places = np.sort(np.argsort(-left[unused], kind="stable")[:_BLOCK_SEEDS])
+        is_seed = np.zeros(len(lengths), bool)
+        is_seed[unused[places]] = True
+        scores = score(index.only(is_seed), len(places), index.only(left > 0), len(unused))
+        for row in np.argsort(-left[unused[places]], kind="stable").tolist():
+            seed, offset = int(unused[places[row]]), 0
+            if not left[seed] or total < window:
+                continue
+            sequence = []
+            scores[row, left[unused] == 0] = -1
+            scores[row, places[row]] = np.inf
+            for piece in map(unused.item, _best_first(scores[row])):
+                length = min(window - offset, int(left[piece]))
+                sequence.append((piece, int(lengths[piece] - left[piece]), length))
+                left[piece] -= length
+                offset += length
+                if offset == window:
+                    break
+            total -= window
+            yield sequence
+
+
+class ContentOrder:
+    """Numbers for pieces, close together for pieces with similar terms.
+
+    Centres fitted on a bounded ``sample`` come first, like ones side by side; then
+    two terms chosen alike in every piece, which bring copies together.
     """
 
-    def __init__(self, pieces: DataFrame, n_pieces: int, rarity: np.ndarray, mean_length: float):
-        self.context = pieces.sparkSession.sparkContext
-        self.parts = stored(self._grouped(pieces, n_pieces, rarity).groupBy("shard").applyInArrow(self._indexer(rarity, mean_length), _PARTS), "lexical-index")
-        known = self.parts.select("part", "pieces", "lengths").toArrow().sort_by("part")
-        unpacked = lambda name, kind: [np.frombuffer(value, kind) for value in known[name].to_pylist()]
-        pieces_of, lengths_of = unpacked("pieces", np.int64), unpacked("lengths", np.int32)
-        self.first = dict(zip(known["part"].to_pylist(), np.cumsum([0, *map(len, pieces_of)]).tolist()))
-        self.pieces = np.concatenate([np.zeros(0, np.int64), *pieces_of])
-        self.lengths = np.concatenate([np.zeros(0, np.int64), *lengths_of])
-
-    def _grouped(self, pieces: DataFrame, n_pieces: int, rarity: np.ndarray) -> DataFrame:
-        """The pieces with a shard, shared by those that are most like the same leader."""
-        sample = [np.unique(np.frombuffer(row.ids, np.uint16)) for row in pieces.orderBy(F.xxhash64("piece")).limit(_SAMPLE).select("ids").collect()]
-        leaders = sample[: max(1, min(_MOST_LEADERS, n_pieces // _PART_PIECES))]
-        profiles = np.zeros((VOCABULARY, max(1, len(leaders))), np.float32)
-        for i, terms in enumerate(leaders):
-            profiles[terms, i] = rarity[terms] / np.sqrt(np.square(rarity[terms]).sum())
-        nearest = lambda terms: int(profiles_of.value[terms].sum(axis=0).argmax())
-        profiles_of = self.context.broadcast(profiles)
-        share = np.bincount([nearest(terms) for terms in sample] or [0], minlength=profiles.shape[1]) / max(1, len(sample))
-        shards = np.maximum(1, np.ceil(share * n_pieces / _PART_PIECES)).astype(int).tolist()
-        first = np.cumsum([0, *shards]).tolist()
-
-        def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                leader = [nearest(np.frombuffer(ids, np.uint16)) for ids in batch.column("ids").to_pylist()]
-                shard = [first[i] + hashed % shards[i] for i, hashed in zip(leader, batch.column("hashed").to_pylist(), strict=True)]
-                yield record_batch(_GROUPED_ARROW, [shard, batch.column("piece"), batch.column("ids")])
-
-        return pieces.select("piece", "ids", F.xxhash64("piece").alias("hashed")).mapInArrow(group, "shard long, piece long, ids binary")
-
-    def _indexer(self, rarity: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
-        rarity_of = self.context.broadcast(rarity)
-
-        def index(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            table, rows = table.sort_by("piece"), []
-            for start in range(0, len(table), _PART_PIECES):
-                part = table.slice(start, _PART_PIECES)
-                ids = [np.frombuffer(value, np.uint16) for value in part["ids"].to_pylist()]
-                unique = [np.unique(piece, return_counts=True) for piece in ids]
-                terms, counts = np.concatenate([t for t, _ in unique]), np.concatenate([c for _, c in unique])
-                owners = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(t) for t, _ in unique])
-                lengths = np.array([len(piece) for piece in ids], np.int32)
-                weights = rarity_of.value[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[owners] / mean_length))
-                columns = (part["piece"].to_numpy(), lengths, *Postings.of(terms, owners, weights.astype(np.float32)))
-                rows.append(((key[0].as_py() << 32) + start, *(column.tobytes() for column in columns)))
-            return pa.Table.from_batches([record_batch(_PARTS_ARROW, list(zip(*rows)))])
-
-        return index
-
-    def _blocks(self, seeds: np.ndarray) -> list[tuple[int, Postings]]:
-        """The terms of the seeds, some at a time, with the number of seeds."""
-        first, wanted = self.first, self.context.broadcast(seeds)
-
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, part in enumerate(batch.column("part").to_pylist()):
-                    begin, end = np.searchsorted(wanted.value, (first[part], first[part] + _PART_PIECES))
-                    place = np.full(_PART_PIECES, -1)
-                    own = wanted.value[begin:end] - first[part]
-                    place[own] = np.arange(begin, end)
-                    place = place[_array(batch, "owners", row, np.uint16)]
-                    terms = np.repeat(_array(batch, "terms", row, np.uint16), np.diff(_array(batch, "starts", row, np.int32)))
-                    yield record_batch(_TERMS_ARROW, [[terms[place >= 0].tobytes()], [place[place >= 0].tobytes()]])
-
-        found = self.parts.select("part", "terms", "starts", "owners").mapInArrow(pick, "terms binary, owners binary").toArrow()
-        wanted.destroy()
-        terms, owners = (np.concatenate([np.frombuffer(v, kind) for v in found[name].to_pylist()]) for name, kind in (("terms", np.uint16), ("owners", np.int64)))
-        blocks = []
-        for start in range(0, len(seeds), _BLOCK_SEEDS):
-            own = (owners >= start) & (owners < start + _BLOCK_SEEDS)
-            blocks.append((min(_BLOCK_SEEDS, len(seeds) - start), Postings.of(terms[own], owners[own] - start, np.ones(np.count_nonzero(own), np.float32))))
-        return blocks
-
-    def neighbours(self, seeds: np.ndarray, unused: np.ndarray, most: int) -> dict[int, np.ndarray]:
-        """For each seed the ``most`` best of all unused pieces, best first; a seed that is unused is among them."""
-        seeds, first = np.sort(seeds), self.first
-        shared = self.context.broadcast((self._blocks(seeds), unused))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks, unused = shared.value
-            best = [Best(n, most) for n, _ in blocks]
-            for batch in batches:
-                for row, part in enumerate(batch.column("part").to_pylist()):
-                    postings = _postings(batch, row)
-                    left = unused[first[part] : first[part] + len(_array(batch, "lengths", row, np.int32))]
-                    if not left.any():
-                        continue
-                    own = left[postings.owners]
-                    postings = Postings.of(postings.each_term()[own], (np.cumsum(left) - 1)[postings.owners[own]], postings.weights[own])
-                    numbers = first[part] + np.flatnonzero(left)
-                    for (n, terms), found in zip(blocks, best):
-                        found.add_table(score(terms, n, postings, len(numbers)), numbers)
-            yield record_batch(_BEST_ARROW, [range(len(best)), *([getattr(b, name).tobytes() for b in best] for name in ("seeds", "scores", "found"))])
-
-        def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            best = Best(_BLOCK_SEEDS, most)
-            for seeds, scores, found in zip(*(table[name].to_pylist() for name in ("seeds", "scores", "found")), strict=True):
-                best.add(np.frombuffer(seeds, np.int32), np.frombuffer(scores, np.float32), np.frombuffer(found, np.int64))
-            return pa.Table.from_batches([record_batch(_BEST_ARROW, [[key[0].as_py()], [best.seeds.tobytes()], [best.scores.tobytes()], [best.found.tobytes()]])])
-
-        found = self.parts.select("part", "lengths", "terms", "starts", "owners", "weights").mapInArrow(search, _BEST).groupBy("block").applyInArrow(merge, _BEST).toArrow()
-        shared.destroy()
-        out = {}
-        for block, rows, numbers in zip(*(found[name].to_pylist() for name in ("block", "seeds", "found")), strict=True):
-            rows, numbers = np.frombuffer(rows, np.int32), np.frombuffer(numbers, np.int64)
-            own = seeds[block * _BLOCK_SEEDS : (block + 1) * _BLOCK_SEEDS].tolist()
-            out |= zip(own, np.split(numbers, np.searchsorted(rows, np.arange(1, len(own)))))
-        return out
+    def __init__(self, sample: list[np.ndarray], rarity: np.ndarray):
+        terms = [np.unique(piece) for piece in sample]
+        known = np.unique(np.concatenate(terms))
+        rows = np.zeros((len(sample), len(known)), np.float32)
+        for row, own in zip(rows, terms):
+            row[np.searchsorted(known, own)] = rarity[own]
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        centres = rows[:_CENTRES]
+        for _ in range(_ROUNDS):
+            nearest = (rows @ centres.T).argmax(axis=1)
+            sums = np.stack([rows[nearest == i].sum(axis=0) if (nearest == i).any() else centre for i, centre in enumerate(centres)])
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        likeness, chain = centres @ centres.T, [0]
+        while len(chain) < len(centres):
+            likeness[:, chain[-1]] = -1
+            chain.append(int(likeness[chain[-1]].argmax()))
+        self.row_of = np.zeros(VOCABULARY, np.int32)
+        self.row_of[known] = np.arange(1, len(known) + 1)
+        self.profiles = np.vstack([np.zeros(len(chain), np.float32), (centres[chain] * rarity[known]).T])
+
+    def place(self, piece: np.ndarray) -> int:
+        terms = np.unique(piece)
+        centre = int(self.profiles[self.row_of[terms]].sum(axis=0).argmax())
+        mixed = [int((terms * np.uint16(factor)).min()) for factor in (40_503, 27_941)]
+        return centre << 32 | mixed[0] << 16 | mixed[1]

@@ -8,26 +8,25 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.byte_pairs import load_encoding
-from skytally.llm.lexical_index import VOCABULARY, LexicalIndex
+from skytally.llm.lexical_index import VOCABULARY, ContentOrder, fill_windows, index_pieces
 from skytally.llm.staging import record_batch, small_slices, stored
 
 #: Follows every document's tokens.
 END_OF_DOCUMENT = 0
-#: Neighbours listed for all seeds of a search, and for one seed for each piece that its window is likely to take.
-_LISTED, _PATIENCE = 1 << 19, 8
+#: Remainders whose terms are read to learn the order of contents.
+_SAMPLE = 1_024
 
 _PIECES_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
 )
-_PACKED_ARROW = pa.schema([*list(_PIECES_ARROW)[:5], ("sequence_id", pa.int64()), ("offset", pa.int64())])
-_PLACED_ARROW = pa.schema([(name, pa.int64()) for name in ("piece", "skipped", "taken", "sequence_id", "offset")])
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-_PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+_PLACED_ARROW = pa.schema([*list(_PIECES_ARROW), ("piece", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+_PLACED = f"{_PIECES}, piece long, sequence_id long, offset long"
+_PACKED = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -70,57 +69,66 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
     return total
 
 
-def fill_windows(index: LexicalIndex, window: int) -> Iterator[list[tuple[int, int, int, int, int]]]:
-    """Rows of (piece, start, length, seed, offset) for full sequences; only the very last may be shorter.
+def _in_content_order(pieces: DataFrame, rarity: np.ndarray, group: int, n_pieces: int) -> DataFrame:
+    """The pieces in partitions of about ``group`` with similar terms."""
+    sample = [np.frombuffer(row.ids, np.uint16) for row in pieces.orderBy(F.xxhash64("piece")).limit(_SAMPLE).select("ids").collect()]
+    order = pieces.sparkSession.sparkContext.broadcast(ContentOrder(sample, rarity))
 
-    The longest unused pieces are the seeds.  Each takes the best-scoring unused
-    neighbours of the whole index until its window is full; the last is cut, and
-    its rest stays unused.  Many seeds search at once.  One whose neighbours went
-    to earlier seeds waits and searches again, further down its ranking.
-    """
-    left, patience = index.lengths.astype(np.int64), _PATIENCE
-    while len(unused := np.flatnonzero(left)):
-        most = min(len(unused), int(patience * np.ceil(window / left[unused].mean())))
-        together = max(1, min(_LISTED // most, max(1_024, len(unused) // 4)))
-        seeds = unused[np.argsort(-left[unused], kind="stable")[:together]]
-        ranked = index.neighbours(seeds, left > 0, most)
-        rows, waiting = [], 0
-        for seed in seeds.tolist():
-            if not left[seed]:
-                continue
-            sequence, offset = [(seed, int(left[seed]))], int(left[seed])
-            for piece in ranked[seed].tolist():
-                if offset == window:
-                    break
-                if piece != seed and left[piece]:
-                    sequence.append((piece, min(window - offset, int(left[piece]))))
-                    offset += sequence[-1][1]
-            if offset < window and most < len(unused):
-                waiting += 1
-                continue
-            offset = 0
-            for piece, length in sequence:
-                rows.append((int(index.pieces[piece]), int(index.lengths[piece] - left[piece]), length, int(index.pieces[seed]), offset))
-                left[piece] -= length
-                offset += length
-        patience = 4 * patience if 2 * waiting > len(seeds) or not rows else _PATIENCE
-        yield rows
-
-
-def _placed(spark: SparkSession, index: LexicalIndex, window: int) -> DataFrame:
-    """The rows of ``fill_windows`` as a table, written a million at a time."""
-    tables, rows = [], []
-    store = lambda: tables.append(stored(spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5, schema=_PLACED_ARROW)), "sequences"))
-    for more in fill_windows(index, window):
-        rows += more
-        if len(rows) >= 1_000_000:
-            store()
-            rows.clear()
-    store()
-    return reduce(DataFrame.union, tables)
-
-
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [order.value.place(np.frombuffer(ids, np.uint16)) for ids in batch.column("ids").to_pylist()]
+            yield batch.append_column("place", pa.array(places, pa.int64()))
+
+    columns = "doc_id long, start long, doc_tokens long, ids binary, piece long"
+    placed = pieces.select("doc_id", "start", "doc_tokens", "ids", "piece").mapInArrow(place, f"{columns}, place long")
+    return stored(placed, "ordered-pieces").repartitionByRange(-(-n_pieces // group), "place", "piece")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(map(len, held)) + len(batch) > most:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _filled(pieces: DataFrame, rarity: np.ndarray, mean_length: float, window: int, group: int, last: bool) -> DataFrame:
+    """The pieces of each partition in full sequences; the rest keeps its ids, or is the ``last`` sequence."""
+    rarity_of = pieces.sparkSession.sparkContext.broadcast(rarity)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, 2 * group):
+            table = table.sort_by("piece")
+            doc_ids, starts, totals, numbers = (table[name].to_pylist() for name in ("doc_id", "start", "doc_tokens", "piece"))
+            ids = [np.frombuffer(value, np.uint16) for value in table["ids"].to_pylist()]
+            lengths, used = np.array(list(map(len, ids))), np.zeros(len(ids), np.int64)
+
+            def row(piece: int, skipped: int, taken: int, sequence: int | None, offset: int | None) -> tuple:
+                part = ids[piece][skipped : skipped + taken]
+                kept = part.tobytes() if sequence is None else None
+                return doc_ids[piece], starts[piece] + skipped, taken, _checksum(part), totals[piece], kept, numbers[piece], sequence, offset
+
+            rows = []
+            for sequence in fill_windows(index_pieces(ids, rarity_of.value, mean_length), lengths, window):
+                offset = 0
+                for piece, skipped, taken in sequence:
+                    rows.append(row(piece, skipped, taken, numbers[sequence[0][0]], offset))
+                    used[piece] += taken
+                    offset += taken
+            rest, offset = np.flatnonzero(used < lengths).tolist(), 0
+            for piece in rest:
+                taken = int(lengths[piece] - used[piece])
+                rows.append(row(piece, int(used[piece]), taken, *((numbers[rest[0]], offset) if last else (None, None))))
+                offset += taken
+            yield record_batch(_PLACED_ARROW, list(zip(*rows)))
+
+    return pieces.select("doc_id", "start", "doc_tokens", "ids", "piece").mapInArrow(fill, _PLACED)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, group: int = 8_192) -> DataFrame:
     """Every token of every document in sequences of ``window`` tokens.
 
     Returns a row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
@@ -129,27 +137,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataF
     packed as documents of their own; other columns are ignored.
 
     Whole windows of long documents are sequences by themselves.  The remainders
-    follow their neighbours by BM25, which are sought among all remainders with
-    all terms (see ``fill_windows``), so the work grows with the square of their
-    number.  The driver holds about 30 bytes for each.  Only one sequence may be
+    are ordered by content and cut into groups of about ``group``.  In each, an
+    inverted index gives every seed its unused neighbours by BM25 over all terms
+    (see ``fill_windows``), so the work grows in step with the input, and
+    neighbours in other groups are not found.  What cannot fill a window in its
+    group is packed again with the rests of the others.  Only one sequence is
     shorter than the window.
     """
     tokenised = _tokenised(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), tokenizer, window)
     pieces = stored(tokenised.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
-    remainders = pieces.where("ids is not null")
-    n_pieces, n_tokens = remainders.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    rest = pieces.where("ids is not null")
+    n_pieces, n_tokens = rest.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     frequency = _document_frequencies(pieces)
     rarity = np.log1p((n_pieces - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    index = LexicalIndex(remainders.select("piece", "ids"), n_pieces, rarity, max(1.0, n_tokens / max(1, n_pieces)))
-    placed = _placed(docs.sparkSession, index, window)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "ids"):
-            parts = zip(*(batch.column(name).to_pylist() for name in ("ids", "skipped", "taken")), strict=True)
-            checksums = [_checksum(np.frombuffer(ids, np.uint16)[skipped : skipped + taken]) for ids, skipped, taken in parts]
-            starts = pc.add(batch.column("start"), batch.column("skipped"))
-            columns = [batch.column(name) for name in ("doc_id", "taken", "doc_tokens", "sequence_id", "offset")]
-            yield record_batch(_PACKED_ARROW, [columns[0], starts, columns[1], checksums, *columns[2:]])
-
-    whole = pieces.where("ids is null").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return whole.union(remainders.join(placed, "piece").mapInArrow(cut, _PACKED))
+    mean_length = max(1.0, n_tokens / max(1, n_pieces))
+    packed = [pieces.where("ids is null").withColumns({"sequence_id": F.col("piece"), "offset": F.lit(0).cast("long")})]
+    while n_pieces > group:
+        filled = stored(_filled(_in_content_order(rest, rarity, group, n_pieces), rarity, mean_length, window, group, last=False), "sequences")
+        packed.append(filled.where("ids is null"))
+        rest = filled.where("ids is not null")
+        n_pieces = rest.count()
+    packed.append(_filled(rest.coalesce(1), rarity, mean_length, window, group, last=True))
+    return reduce(DataFrame.union, [part.select(*_PACKED) for part in packed])

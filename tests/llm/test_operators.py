@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import exact_dedup, language, main_text, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
+from skytally.llm import exact_dedup, language, lexical_index, main_text, mixing, near_dedup, packing, repeated_spans, toxicity, vector_forest, warc
 from skytally.llm.minimum_cut import source_side
 from skytally.llm.patricia import PatriciaTrie
 from skytally.llm.suffix_sort import deep_shallow_order
@@ -312,3 +312,39 @@ def test_packing_searches_the_whole_corpus(spark):
     texts = [" " + " ".join(words[i] for i in rng.choice(len(words), 8, replace=False)) for _ in range(3_500)]
     found = companions(packing.pack_documents(documents(spark, texts + texts), path, window=18).collect())
     assert sorted(map(sorted, found)) == [[i, i + 3_500] for i in range(3_500)]
+
+
+def test_packing_in_groups(spark):
+    """Texts on eight subjects, packed in groups much smaller than the corpus, stay with their subject."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words, rng = single_token_words(path, 1_600), np.random.default_rng(8)
+    texts = [" " + " ".join(words[200 * (i % 8) + j] for j in rng.choice(200, 15, replace=False)) for i in range(2_400)]
+    rows = packing.pack_documents(documents(spark, texts), path, window=64, group=300).collect()
+    assert sum(r.length for r in rows) == 16 * len(texts)
+    found = companions(rows)
+    assert len(found) == 16 * len(texts) // 64
+    assert np.mean([len({i % 8 for i in ids}) == 1 for ids in found]) > 0.8
+
+
+def test_windows_take_the_best_unused_neighbours():
+    """Against a plain loop that scores one seed at a time."""
+    rng = np.random.default_rng(3)
+    pieces = [rng.integers(0, 60, n).astype(np.uint16) for n in rng.integers(1, 40, 90)]
+    rarity, lengths = rng.random(1 << 16).astype(np.float32), np.array([len(p) for p in pieces])
+    found = list(lexical_index.fill_windows(lexical_index.index_pieces(pieces, rarity, 20.0), lengths, 50))
+    left = lengths.copy()
+
+    def bm25(seed, piece):
+        counts = {t: int((pieces[piece] == t).sum()) for t in set(pieces[seed].tolist())}
+        return sum(rarity[t] * c * 2.2 / (c + 1.2 * (0.25 + 0.75 * lengths[piece] / 20.0)) for t, c in counts.items())
+
+    for sequence in found:
+        seed = sequence[0][0]
+        assert left[seed] == left.max()
+        ranked = sorted((i for i in range(90) if left[i] and i != seed), key=lambda i: -bm25(seed, i))
+        assert [piece for piece, _, _ in sequence[1:]] == ranked[: len(sequence) - 1]
+        for piece, start, length in sequence:
+            assert start == lengths[piece] - left[piece]
+            left[piece] -= length
+        assert sum(length for _, _, length in sequence) == 50
+    assert left.sum() < 50
