@@ -89,14 +89,17 @@ def fill_windows(index: Postings, lengths: np.ndarray, window: int) -> Iterator[
     total = int(left.sum())
     while total >= window:
         unused = np.flatnonzero(left)
-        places = np.sort(np.argsort(-left[unused], kind="stable")[:_BLOCK_SEEDS])
+        longest = np.argsort(-left[unused], kind="stable")
+        places = np.sort(longest[:_BLOCK_SEEDS])
+        others = left[unused[longest[_BLOCK_SEEDS]]] if len(longest) > _BLOCK_SEEDS else 1
         is_seed = np.zeros(len(lengths), bool)
         is_seed[unused[places]] = True
         scores = score(index.only(is_seed), len(places), index.only(left > 0), len(unused))
-        for row in np.argsort(-left[unused[places]], kind="stable").tolist():
-            seed, offset = int(unused[places[row]]), 0
-            if not left[seed] or total < window:
-                continue
+        while total >= window:
+            row = int(left[unused[places]].argmax())
+            if left[unused[places[row]]] < others:
+                break
+            offset = 0
             sequence = []
             scores[row, left[unused] == 0] = -1
             scores[row, places[row]] = np.inf
