@@ -11,7 +11,22 @@ VOCABULARY = 1 << 16
 _BLOCK_SEEDS = 512
 _CENTRES, _ROUNDS = 64, 10
 #: A term is scored by matrix product if over this share of a block's pairs have it on both sides.
-_DENSE = 1 / 400
+_DENSE = 1 / 1000
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def term_counts(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct term of each piece, the piece's place and the count, ordered by term and place."""
+    keys = np.concatenate(pieces).astype(np.uint64) << np.uint64(32)
+    keys |= np.repeat(np.arange(len(pieces), dtype=np.uint64), list(map(len, pieces)))
+    keys.sort()
+    starts = _run_starts(keys)
+    counts, keys = np.diff(np.append(starts, len(keys))), keys[starts]
+    return (keys >> np.uint64(32)).astype(np.uint16), keys.astype(np.uint32).astype(np.int64), counts
 
 
 class Postings(NamedTuple):
@@ -22,12 +37,6 @@ class Postings(NamedTuple):
     owners: np.ndarray
     weights: np.ndarray
 
-    @staticmethod
-    def of(terms: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> Postings:
-        order = np.argsort(terms, kind="stable")
-        distinct, starts = np.unique(terms[order], return_index=True)
-        return Postings(distinct, np.append(starts, len(terms)).astype(np.int32), owners[order], weights[order])
-
     def only(self, wanted: np.ndarray) -> Postings:
         """The postings of the owners marked in ``wanted``, numbered anew from 0."""
         own = wanted[self.owners]
@@ -48,12 +57,11 @@ class Postings(NamedTuple):
 
 def index_pieces(pieces: list[np.ndarray], rarity: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75) -> Postings:
     """An inverted index of the pieces with each term's BM25 weight."""
-    unique = [np.unique(piece, return_counts=True) for piece in pieces]
-    terms, counts = np.concatenate([t for t, _ in unique]), np.concatenate([c for _, c in unique])
-    owners = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in unique])
-    lengths = np.array([len(piece) for piece in pieces])[owners]
+    terms, owners, counts = term_counts(pieces)
+    lengths = np.array(list(map(len, pieces)))[owners]
     weights = rarity[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths / mean_length))
-    return Postings.of(terms, owners, weights.astype(np.float32))
+    starts = _run_starts(terms)
+    return Postings(terms[starts], np.append(starts, len(terms)), owners, weights.astype(np.float32))
 
 
 def score(seeds: Postings, n_seeds: int, pieces: Postings, n_pieces: int) -> np.ndarray:
@@ -142,7 +150,8 @@ class ContentOrder:
         self.profiles = np.vstack([np.zeros(len(chain), np.float32), (centres[chain] * rarity[known]).T])
 
     def place(self, piece: np.ndarray) -> int:
-        terms = np.unique(piece)
+        terms = np.sort(piece)
+        terms = terms[_run_starts(terms)]
         centre = int(self.profiles[self.row_of[terms]].sum(axis=0).argmax())
         mixed = [int((terms * np.uint16(factor)).min()) for factor in (40_503, 27_941)]
         return centre << 32 | mixed[0] << 16 | mixed[1]

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.byte_pairs import load_encoding
-from skytally.llm.lexical_index import VOCABULARY, ContentOrder, fill_windows, index_pieces
+from skytally.llm.lexical_index import VOCABULARY, ContentOrder, fill_windows, index_pieces, term_counts
 from skytally.llm.staging import record_batch, small_slices, stored
 
 #: Follows every document's tokens.
 END_OF_DOCUMENT = 0
-#: Remainders whose terms are read to learn the order of contents.
+#: About so many remainders are read to learn the order of contents, however many there are.
 _SAMPLE = 1_024
 
 _PIECES_ARROW = pa.schema(
@@ -41,7 +41,9 @@ def _tokenised(texts: DataFrame, tokenizer: str, window: int) -> DataFrame:
         for batch in small_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], np.uint16)
+                ids = encoding.encode_ordinary(text or "")
+                ids.append(END_OF_DOCUMENT)
+                ids = np.array(ids, np.uint16)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), _checksum(piece), len(ids), None if len(piece) == window else piece.tobytes()))
@@ -56,9 +58,9 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                total[np.unique(np.frombuffer(ids, np.uint16))] += 1
+        for batch in small_slices(batches, "ids", 1 << 20):
+            terms, _, _ = term_counts([np.frombuffer(ids, np.uint16) for ids in batch.column("ids").to_pylist()])
+            total += np.bincount(terms, minlength=VOCABULARY)
         used = np.flatnonzero(total)
         yield record_batch(schema, [used.astype(np.int32), total[used]])
 
