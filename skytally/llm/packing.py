@@ -73,7 +73,8 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
 
 def _in_content_order(pieces: DataFrame, rarity: np.ndarray, group: int, n_pieces: int) -> DataFrame:
     """The pieces in partitions of about ``group`` with similar terms."""
-    sample = [np.frombuffer(row.ids, np.uint16) for row in pieces.orderBy(F.xxhash64("piece")).limit(_SAMPLE).select("ids").collect()]
+    sampled = pieces.where(F.pmod(F.xxhash64("piece"), F.lit(n_pieces)) < _SAMPLE).select("ids")
+    sample = [np.frombuffer(row.ids, np.uint16) for row in sampled.collect()]
     order = pieces.sparkSession.sparkContext.broadcast(ContentOrder(sample, rarity))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
