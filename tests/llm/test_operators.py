@@ -305,7 +305,7 @@ def test_packing_scores_all_terms(spark):
     assert {0, 1} in companions(rows)
 
 
-def test_packing_searches_the_whole_corpus(spark):
+def test_packing_brings_copies_together(spark):
     """Each of 3,500 texts occurs twice, and a window has room for two."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     words, rng = single_token_words(path, 2_000), np.random.default_rng(4)
