@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, root) and returns a DataFrame, which ``run``
-stores before the next stage reads it.  All but the last keep the columns of
-``documents``.
+stores before the next stage reads it, so ``docs`` is always a table read from
+files.  All but the last keep the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -10,23 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.llm import exact_dedup, jobs, language, mixing, near_dedup, packing
-from skytally.llm.staging import stored
+from skytally.llm.staging import numbered, stored
 from skytally.sources.tables import load
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a clear language; those without letters or of ambiguous language go."""
-    return language.keep_identified(docs, language.fit_languages(docs))
+    return language.keep_identified(numbered(docs), language.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.drop_exact_copies(docs)
+    return exact_dedup.drop_exact_copies(numbered(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(numbered(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,13 +24,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(table: DataFrame) -> DataFrame:
+    """A table read from Parquet files with a number for each row, ``_row``, made of its file and its place there.
+
+    Another read gives the same numbers, so no numbered copy needs to be kept.
+    """
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(row._file for row in rows.select("_file").distinct().collect())
+    numbers = table.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    row = F.shiftleft("_number", 40) + F.col("_place")
+    return rows.join(F.broadcast(numbers), "_file").select(*table.columns, row.alias("_row"))
+
+
 def without_rejected(docs: DataFrame, reject: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
     """``docs`` without the rows that ``reject`` returns.
 
     ``reject`` sees the texts under a ``doc_id`` that numbers the rows, so documents
-    that share an id, or have none, are judged one by one.
+    that share an id, or have none, are judged one by one.  Documents that are not
+    ``numbered`` yet are written out once with a number.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+    rows = docs if "_row" in docs.columns else stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
     rejected = stored(reject(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_rejected")), job)
     return rows.join(rejected, F.col("_row") == F.col("_rejected"), "left_anti").drop("_row")
 

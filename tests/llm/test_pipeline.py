@@ -8,6 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from skytally.llm import exact_dedup, language, near_dedup
+from skytally.plans.workspace import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,6 +35,24 @@ def test_documents_that_share_an_id_are_judged_one_by_one(spark):
     assert near_dedup.drop_near_copies(docs.limit(0)).count() == exact_dedup.drop_exact_copies(docs.limit(0)).count() == 0
 
 
+def _kept_mb(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names) / 1e6
+
+
+def test_filters_keep_no_copy_of_stored_documents(spark, work_dir):
+    texts = [sentence(i, 2000) for i in range(100)]
+    path = os.path.join(work_dir, "documents.parquet")
+    documents(spark, [*enumerate(texts), (7, texts[3]), (7, texts[3])]).repartition(3).write.parquet(path)
+    runs = f"{checkpoint_root(spark)}/skytally-runs".removeprefix("file:")
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.drop_exact_copies):
+        before = _kept_mb(runs)
+        docs = spark.read.parquet(path)
+        found = stage(spark, docs, work_dir)
+        assert found.columns == docs.columns
+        assert found.count() == (102 if stage is corpus_pipeline.identify_languages else 100)
+        assert _kept_mb(runs) - before < 0.1 * _kept_mb(path)
+
+
 def test_only_unclear_texts_go(spark):
     docs = documents(spark, [(1, sentence(1)), (1, "12 34"), (None, None), (None, sentence(2))])
     assert sorted(r.text for r in language.keep_identified(docs, language.fit_languages(docs)).collect()) == sorted([sentence(1), sentence(2)])
