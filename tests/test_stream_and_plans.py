@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytally.operators import kpis as K
 from skytally.operators import snapshots as S
 from skytally.operators.proximity import EARTH_RADIUS_KM, proximity_groups
-from skytally.plans import batch, bronze, kpi_table
+from skytally.plans import batch, bronze, exports, kpi_table
 from skytally.plans import snapshot_jobs
 from skytally.sources import landing, tables
 from skytally.streaming import jobs
@@ -75,6 +75,17 @@ def test_payloads_are_scanned_and_parsed_once(spark, data_dir, job):
     assert plan.count("from_json(") == 1
 
 
+def test_gold_history_sums_each_layer_once(spark):
+    silver = spark.createDataFrame([], "run_date date, icao24 string, origin_country string, velocity double, on_ground boolean")
+    vectors = [(f"{folder}/flights_20260103103005.json", "a00001", "Chad", speed, True) for folder, speed in (("old", 10.0), ("new", 20.0))]
+    archived = spark.createDataFrame(vectors, "source_file string, icao24 string, origin_country string, velocity double, on_ground boolean")
+    gold = exports.gold_history(X.golden(spark, "A"), archived, silver)
+    assert "from_json" not in _plan(gold) and "posexplode" not in _plan(gold)
+    found = {(str(r.run_date), r.origin_country): (r.total_flights, r.avg_velocity, r.on_ground, r.layer) for r in gold.collect()}
+    assert found.pop(("2026-01-03", "Chad")) == (2, 15.0, 2, "state_vectors")
+    assert {country: row[:2] for (_, country), row in found.items()} == {country: row[:2] for country, row in X.EXPECTED_GOLD_A.items()}
+
+
 def test_archiving_shuffles_no_payload(spark, data_dir, work_dir):
     landed = tables.snapshots(spark, os.path.join(data_dir, "sf0.001"))
     archive = os.path.join(work_dir, "bronze")
