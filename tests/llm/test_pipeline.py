@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skytally.llm import exact_dedup, language, near_dedup
@@ -68,3 +70,18 @@ def test_whole_pipeline(spark, work_dir):
     for p in pieces:
         whole.setdefault(p.doc_id, [0, p.doc_tokens])[0] += p.length
     assert all(n % tokens == 0 for n, tokens in whole.values())  # a document may be drawn more than once
+
+
+def test_python_gets_long_texts_in_small_batches(spark, work_dir):
+    path = os.path.join(work_dir, "documents.parquet")
+    documents(spark, [(i, sentence(i)) for i in range(20)]).write.parquet(path)
+    long_texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.pack_sequences):
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, spark.read.parquet(path), work_dir)
+        assert long_texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5 << 20
