@@ -126,6 +126,15 @@ def read_snapshot_kpis(spark: SparkSession, layout: batch.Layout) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def not_stored(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Of the per-snapshot measures ``rows``, those whose snapshot and country ``known`` lacks.
+
+    The stored measures grow with the table, so they are sorted and merged on the executors, never broadcast.
+    """
+    key = ["ingested_at", "origin_country"]
+    return rows.join(known.select(*key).hint("merge"), key, "left_anti")
+
+
 def append_snapshot_kpis(spark: SparkSession, rows: DataFrame, layout: batch.Layout) -> None:
     """Append per-snapshot country measures not yet stored."""
     rows = rows.withColumn("ingest_date", F.col("ingested_at").cast("date")).checkpoint()
@@ -133,8 +142,7 @@ def append_snapshot_kpis(spark: SparkSession, rows: DataFrame, layout: batch.Lay
     if not days:
         return
     known = read_snapshot_kpis(spark, layout).where(F.col("ingest_date").isin(days))
-    new = rows.join(known.select("ingested_at", "origin_country"), ["ingested_at", "origin_country"], "left_anti")
-    new.write.mode("append").partitionBy("ingest_date").parquet(snapshot_kpis_path(layout))
+    not_stored(rows, known).write.mode("append").partitionBy("ingest_date").parquet(snapshot_kpis_path(layout))
 
 
 def start_country_kpis(

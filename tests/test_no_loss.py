@@ -120,3 +120,12 @@ def test_interrupted_upsert_is_completed(spark, work_dir, monkeypatch):
     for _ in range(2):
         kpi_table.upsert_kpis(spark, new, path)
         assert sorted(r.origin_country for r in kpi_table.read_kpis(spark, path).collect()) == ["Imported", "New"]
+
+
+def test_stored_measures_are_not_sent_to_every_executor(spark):
+    schema = "ingested_at timestamp_ntz, origin_country string"
+    at = dt.datetime(2026, 1, 1, 10, 30)
+    rows = spark.createDataFrame([(at, "Chile"), (at, "Peru")], schema)
+    new = jobs.not_stored(rows, spark.createDataFrame([(at, "Peru")], schema))
+    assert [r.origin_country for r in new.collect()] == ["Chile"]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
